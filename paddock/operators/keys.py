@@ -64,12 +64,13 @@ def resolve_drops(
     w = Window.partitionBy(*keys).orderBy(*order)
     ranked = F.row_number().over(w)
     if fail_on_conflict:
-        # Rows of one key and drop sit next to each other in window order;
-        # two neighbours of the same drop that differ are a conflict.
+        # All rows of one key and drop must be equal: compare the smallest and
+        # largest whole row of the group.  Both sides are window outputs, so a
+        # later filter's constants can never be folded into the check.  The
+        # second window reuses the first one's shuffle (same key prefix).
         row = F.struct(*[F.col(c) for c in rest])
-        prev_drop = F.lag(F.col(drop_col)).over(w)
-        prev_row = F.lag(row).over(w)
-        conflict = (prev_drop == F.col(drop_col)) & ~prev_row.eqNullSafe(row)
+        group = Window.partitionBy(*keys, drop_col)
+        conflict = ~F.min(row).over(group).eqNullSafe(F.max(row).over(group))
         message = f"{what}: differing rows share a key ({', '.join(keys)}) within one drop"
         ranked = F.when(conflict, F.raise_error(F.lit(message))).otherwise(ranked)
     return df.withColumn("_rn", ranked).filter(F.col("_rn") == 1).drop("_rn")
