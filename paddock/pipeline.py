@@ -1,0 +1,454 @@
+"""The stored pipeline: run one drop through every job, replay all drops, and
+resume after a stop.
+
+Stored layout under a root folder::
+
+    <root>/processed/<table>       circuits, races, constructors, drivers,
+                                   results, pit_stops, lap_times, qualifying
+    <root>/presentation/<table>    race_results, driver_standings,
+                                   constructor_standings, calculated_race_results
+    <root>/_journal                one JSON line per finished step
+    <root>/_work                   staged inputs and outputs of running jobs
+
+Each job reads one drop's rows, checks and de-duplicates them, writes them to
+``_work`` (so the drop is read once and the plan's lineage ends there), and
+then rewrites only the partitions of its table that the drop touches.  Writes
+are staged (``paddock.sinks.tables``) and journalled: a stop leaves every
+table readable, and ``resume`` repairs a half-published write from its staged
+copy before redoing the interrupted drop.  Every job is idempotent - applying
+a drop twice gives the same rows - so redoing a drop never duplicates a row.
+"""
+
+from __future__ import annotations
+
+import datetime
+import json
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from paddock.functions.columns import load_time
+from paddock.operators.changes import audited_merge, upsert
+from paddock.plans import presentation as PR
+from paddock.plans import processed as P
+from paddock.sinks import tables as S
+from paddock.sources.schemas import DATASETS
+
+# A source of drop rows: (dataset, file_date) -> raw rows of that drop.
+DropSource = Callable[[str, str], DataFrame]
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    layer: str
+    keys: tuple[str, ...]
+    partition: str | None = None  # partition column, if any
+    bucketed: bool = False  # partitioned by a range of race ids
+
+
+TABLES: dict[str, StoredTable] = {
+    "circuits": StoredTable("processed", ("circuit_id",)),
+    "races": StoredTable("processed", ("race_id",), "race_year"),
+    "constructors": StoredTable("processed", ("constructor_id",)),
+    "drivers": StoredTable("processed", ("driver_id",)),
+    "results": StoredTable("processed", ("race_id", "driver_id"), S.RACE_BUCKET, True),
+    "pit_stops": StoredTable("processed", ("race_id", "driver_id", "stop"), S.RACE_BUCKET, True),
+    "lap_times": StoredTable("processed", ("race_id", "driver_id", "lap"), S.RACE_BUCKET, True),
+    "qualifying": StoredTable("processed", ("qualifying_id", "race_id"), S.RACE_BUCKET, True),
+    "race_results": StoredTable("presentation", ("race_id", "driver_id"), "race_year"),
+    "driver_standings": StoredTable(
+        "presentation", ("race_year", "driver_name", "driver_nationality"), "race_year"
+    ),
+    "constructor_standings": StoredTable("presentation", ("race_year", "team"), "race_year"),
+    "calculated_race_results": StoredTable("presentation", ("driver_id", "race_id")),
+}
+
+# Jobs of one drop in dependency order, with the table each one writes.
+JOBS: list[tuple[str, str]] = [
+    ("ingest_circuits", "circuits"),
+    ("ingest_races", "races"),
+    ("ingest_constructors", "constructors"),
+    ("ingest_drivers", "drivers"),
+    ("ingest_results", "results"),
+    ("ingest_pit_stops", "pit_stops"),
+    ("ingest_lap_times", "lap_times"),
+    ("ingest_qualifying", "qualifying"),
+    ("race_results", "race_results"),
+    ("refresh_driver_standings", "driver_standings"),
+    ("refresh_constructor_standings", "constructor_standings"),
+    ("calculated_race_results", "calculated_race_results"),
+]
+
+JOURNAL_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("file_date", T.StringType()),
+        T.StructField("job", T.StringType()),
+        T.StructField("phase", T.StringType()),  # started, staged, done, drop_done
+        T.StructField("detail", T.StringType()),
+        T.StructField("at", T.TimestampType()),
+    ]
+)
+
+
+@dataclass
+class Layers:
+    """Where the stored tables live and which databases name them."""
+
+    root: str
+    processed_db: str = "processed"
+    presentation_db: str = "presentation"
+
+    def path(self, table: str) -> str:
+        return f"{self.root.rstrip('/')}/{TABLES[table].layer}/{table}"
+
+    @property
+    def journal(self) -> str:
+        return f"{self.root.rstrip('/')}/_journal"
+
+    def work(self, what: str) -> str:
+        return f"{self.root.rstrip('/')}/_work/{what}-{uuid.uuid4().hex[:12]}"
+
+    def database(self, layer: str) -> str:
+        return self.processed_db if layer == "processed" else self.presentation_db
+
+
+class Run:
+    """One drop's run: session, storage, the drop's rows and the load time."""
+
+    def __init__(self, spark: SparkSession, layers: Layers, source: DropSource, file_date: str,
+                 loaded_at: Column | None = None, run_id: str | None = None):
+        self.spark = spark
+        self.layers = layers
+        self.source = source
+        self.file_date = file_date
+        self.loaded_at = loaded_at if loaded_at is not None else load_time()
+        self.run_id = run_id or uuid.uuid4().hex[:12]
+
+    def log(self, job: str, phase: str, detail: str = "") -> None:
+        """Append one journal line (a tiny JSON file, ordered by its name)."""
+        now = datetime.datetime.now(datetime.timezone.utc)
+        entry = {
+            "run_id": self.run_id, "file_date": self.file_date, "job": job, "phase": phase,
+            "detail": detail, "at": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
+        }
+        name = f"{now.strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}.json"
+        S.append_line(self.spark, self.layers.journal, name, json.dumps(entry) + "\n")
+
+    def stored(self, table: str) -> DataFrame | None:
+        path = self.layers.path(table)
+        return S.read_stored(self.spark, path) if S.path_exists(self.spark, path) else None
+
+    def staged_input(self, df: DataFrame) -> tuple[DataFrame, str]:
+        """Write checked rows once to the work area and read them back."""
+        path = self.layers.work("input")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path), path
+
+
+# ------------------------------------------------------------------ writes
+
+
+def _write(run: Run, job: str, table: str, df: DataFrame, whole: bool = False) -> None:
+    spec = TABLES[table]
+    parts = [spec.partition] if spec.partition else []
+    S.overwrite_staged(
+        run.spark, df, run.layers.path(table), parts, whole=whole or not parts,
+        on_staged=lambda staging: run.log(job, "staged", staging),
+    )
+
+
+def _with_bucket(table: str, df: DataFrame) -> DataFrame:
+    return df.withColumn(S.RACE_BUCKET, S.race_bucket()) if TABLES[table].bucketed else df
+
+
+def upsert_stored(run: Run, job: str, table: str, source: DataFrame) -> None:
+    """Upsert ``source`` on the table's key, rewriting only touched partitions.
+
+    Touched partitions are those of the source rows plus those where a source
+    key is stored now (a corrected race may move to another season); a
+    partition left without rows is emptied.  Partition values are the only
+    data brought to the driver.
+    """
+    spec = TABLES[table]
+    keys = list(spec.keys)
+    source = _with_bucket(table, source)
+    target_path = run.layers.path(table)
+    if not S.path_exists(run.spark, target_path):
+        _write(run, job, table, source)
+        return
+    target = run.spark.read.parquet(target_path).select(*source.columns)
+    part = spec.partition
+    moved = target.join(source.select(*keys), keys, "left_semi").select(part)
+    touched = S.partition_values(source.select(part).union(moved), part)
+    affected = target.filter(F.col(part).isin(touched))
+    left: list = []
+
+    def staged(staging: str) -> None:
+        run.log(job, "staged", staging)
+        left.extend(S.partition_values(run.spark.read.parquet(staging), part))
+
+    S.overwrite_staged(run.spark, upsert(affected, source, keys), target_path, [part], on_staged=staged)
+    S.empty_partitions(run.spark, target_path, part, [v for v in touched if v not in left])
+
+
+# -------------------------------------------------------------------- jobs
+
+
+def ingest_dimension(run: Run, job: str, dataset: str) -> None:
+    """Replace a dimension with the drop's rows; a drop without rows keeps it."""
+    rows = P.shape(dataset, P.drop_rows(dataset, run.source(dataset, run.file_date)), run.loaded_at)
+    staged, path = run.staged_input(rows)
+    if not staged.isEmpty():
+        _write(run, job, dataset, staged, whole=True)
+    S.remove_own_folder(run.spark, path)
+
+
+def ingest_keyed(run: Run, job: str, dataset: str) -> None:
+    """Upsert the drop's checked rows on the dataset's key."""
+    rows = P.shape(dataset, P.drop_rows(dataset, run.source(dataset, run.file_date)), run.loaded_at)
+    staged, path = run.staged_input(rows)
+    if not staged.isEmpty():
+        upsert_stored(run, job, dataset, staged)
+    S.remove_own_folder(run.spark, path)
+
+
+def race_results_job(run: Run, job: str = "race_results") -> None:
+    results = run.stored("results")
+    if results is None:
+        return
+    drop = results.filter(F.col("file_date") == run.file_date)
+    dims = [run.stored(t) for t in ("races", "circuits", "drivers", "constructors")]
+    if any(d is None for d in dims):
+        return
+    rows = PR.denormalise(drop, *dims, loaded_at=run.loaded_at)
+    staged, path = run.staged_input(rows)
+    if not staged.isEmpty():
+        upsert_stored(run, job, "race_results", staged)
+    S.remove_own_folder(run.spark, path)
+
+
+def refresh_standings_job(run: Run, job: str, table: str, standings) -> None:
+    """Recompute the seasons the drop touched from all their race results and
+    replace only those season partitions."""
+    race_results = run.stored("race_results")
+    if race_results is None:
+        return
+    seasons = S.partition_values(PR.touched_seasons(race_results, run.file_date), "race_year")
+    if not seasons:
+        return
+    fresh = standings(race_results.filter(F.col("race_year").isin(seasons)))
+    _write(run, job, table, fresh)
+
+
+def calculated_job(run: Run, job: str = "calculated_race_results") -> None:
+    """Audited merge of all qualifying finishes: matched keys take the new
+    position and points, new keys are inserted, keys that stopped qualifying
+    are removed."""
+    inputs = [run.stored(t) for t in ("results", "drivers", "constructors", "races")]
+    if any(d is None for d in inputs):
+        return
+    results = inputs[0]
+    source = PR.scored_finishes(*inputs)
+    target = run.stored("calculated_race_results")
+    if target is None:
+        rows = source.select(
+            *PR.CALCULATED_COLUMNS[:8], run.loaded_at.alias("created_date"),
+            F.lit(None).cast("timestamp").alias("updated_date"),
+        )
+    else:
+        gone = results.select("driver_id", "race_id").join(source.select("driver_id", "race_id"),
+                                                          ["driver_id", "race_id"], "left_anti")
+        rows = audited_merge(
+            target, source, ["driver_id", "race_id"],
+            update_columns=["position", "points", "calculated_points"],
+            insert_columns=PR.CALCULATED_COLUMNS[:8],
+            stamp=run.loaded_at, created_column="created_date", updated_column="updated_date",
+            delete_unmatched_source_keys=gone,
+        )
+    _write(run, job, "calculated_race_results", rows, whole=True)
+
+
+def run_job(run: Run, job: str) -> None:
+    dataset = dict(JOBS)[job]
+    if job.startswith("ingest_"):
+        if DATASETS[dataset].dimension:
+            ingest_dimension(run, job, dataset)
+        else:
+            ingest_keyed(run, job, dataset)
+    elif job == "race_results":
+        race_results_job(run, job)
+    elif job == "refresh_driver_standings":
+        refresh_standings_job(run, job, "driver_standings", PR.driver_standings)
+    elif job == "refresh_constructor_standings":
+        refresh_standings_job(run, job, "constructor_standings", PR.constructor_standings)
+    elif job == "calculated_race_results":
+        calculated_job(run, job)
+    else:
+        raise ValueError(f"unknown job {job}")
+
+
+# --------------------------------------------------------------- drivers
+
+
+def table_counts(spark: SparkSession, layers: Layers, tables=None) -> list[tuple[str, int]]:
+    out = []
+    for table in tables or TABLES:
+        path = layers.path(table)
+        out.append((table, spark.read.parquet(path).count() if S.path_exists(spark, path) else 0))
+    return out
+
+
+def register_tables(spark: SparkSession, layers: Layers) -> None:
+    """Name every stored table in the processed and presentation databases."""
+    for layer in ("processed", "presentation"):
+        S.create_database(spark, layers.database(layer), f"{layers.root.rstrip('/')}/{layer}")
+    for table, spec in TABLES.items():
+        path = layers.path(table)
+        if not S.path_exists(spark, path):
+            continue
+        name = f"{layers.database(spec.layer)}.{table}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+        if spec.partition:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
+def process_drop(
+    spark: SparkSession, layers: Layers, source: DropSource, file_date: str, loaded_at: Column | None = None
+) -> DataFrame:
+    """Run one drop through every job in dependency order.
+
+    A failing job raises and stops the run before later jobs write; tables
+    written by earlier jobs stay valid.  Returns one row per job with the row
+    count of the table it writes.
+    """
+    run = Run(spark, layers, source, file_date, loaded_at)
+    run.log("*", "started")
+    for job, _table in JOBS:
+        run_job(run, job)
+        run.log(job, "done")
+    run.log("*", "drop_done")
+    register_tables(spark, layers)
+    counts = dict(table_counts(spark, layers, [t for _, t in JOBS]))
+    rows = [(job, file_date, counts[table]) for job, table in JOBS]
+    return spark.createDataFrame(rows, "job string, file_date string, rows_after bigint")
+
+
+def reset_layers(spark: SparkSession, layers: Layers) -> None:
+    """Drop the processed and presentation databases and recreate them empty.
+
+    The caller gives a fresh root for the rebuilt layers; files of an earlier
+    root are left for their owner to remove.
+    """
+    for layer in ("processed", "presentation"):
+        S.drop_database(spark, layers.database(layer))
+        S.create_database(spark, layers.database(layer), f"{layers.root.rstrip('/')}/{layer}")
+
+
+def rebuild_all_drops(spark: SparkSession, layers: Layers, source: DropSource, drops: list[str]) -> DataFrame:
+    """Reset the layers and replay every drop in date order."""
+    reset_layers(spark, layers)
+    for file_date in sorted(drops):
+        process_drop(spark, layers, source, file_date)
+    return spark.createDataFrame(table_counts(spark, layers), "table_name string, row_count bigint")
+
+
+def journal(spark: SparkSession, layers: Layers) -> DataFrame | None:
+    if not S.path_exists(spark, layers.journal):
+        return None
+    return spark.read.schema(JOURNAL_SCHEMA).json(layers.journal)
+
+
+def completed_drops(spark: SparkSession, layers: Layers) -> set[str]:
+    log = journal(spark, layers)
+    if log is None:
+        return set()
+    return {r.file_date for r in log.filter(F.col("phase") == "drop_done").select("file_date").distinct().collect()}
+
+
+def repair_staged_writes(spark: SparkSession, layers: Layers, file_date: str) -> None:
+    """Re-publish writes of an interrupted drop that were staged but not marked
+    done, so no table is left half-replaced."""
+    log = journal(spark, layers)
+    if log is None:
+        return
+    entries = log.filter(F.col("file_date") == file_date).orderBy("at").collect()
+    done = {(e.run_id, e.job) for e in entries if e.phase == "done"}
+    for e in entries:
+        if e.phase != "staged" or (e.run_id, e.job) in done:
+            continue
+        staging = e.detail
+        if not S.path_exists(spark, f"{staging}/_SUCCESS"):
+            continue  # never fully staged: the target was not touched
+        table = dict(JOBS)[e.job]
+        spec = TABLES[table]
+        parts = [spec.partition] if spec.partition else []
+        whole = not parts or table == "calculated_race_results"
+        S.publish_staged(spark, staging, layers.path(table), parts, whole=whole)
+
+
+def resume(spark: SparkSession, layers: Layers, source: DropSource, drops: list[str], target: str) -> DataFrame:
+    """Finish every drop up to ``target`` that is not recorded as done.
+
+    The interrupted drop (if any) is repaired from its staged writes and then
+    redone from its first job; the remaining drops follow in order.
+    """
+    done = completed_drops(spark, layers)
+    for file_date in sorted(d for d in drops if d <= target):
+        if file_date in done:
+            continue
+        repair_staged_writes(spark, layers, file_date)
+        process_drop(spark, layers, source, file_date)
+    return spark.createDataFrame(table_counts(spark, layers), "table_name string, row_count bigint")
+
+
+def tables_source(drop_tables: dict[str, DataFrame]) -> DropSource:
+    """A drop source over tables holding every drop's raw rows."""
+    return lambda dataset, file_date: drop_tables[dataset].filter(F.col("file_date") == file_date)
+
+
+def replace_races(spark: SparkSession, source: DataFrame, path: str) -> None:
+    """Store ``source`` so that every race it holds keeps exactly its rows.
+
+    Stored rows of the source's races are dropped and the source rows added;
+    other races keep their rows.  Only the race-id ranges the source touches
+    are rewritten (staged), and the table is created on first use.
+    """
+    source = source.withColumn(S.RACE_BUCKET, S.race_bucket())
+    if not S.path_exists(spark, path):
+        S.overwrite_staged(spark, source, path, [S.RACE_BUCKET])
+        return
+    touched = S.partition_values(source, S.RACE_BUCKET)
+    target = spark.read.parquet(path).select(*source.columns).filter(F.col(S.RACE_BUCKET).isin(touched))
+    kept = target.join(source.select("race_id").distinct(), "race_id", "left_anti")
+    S.overwrite_staged(spark, kept.unionByName(source), path, [S.RACE_BUCKET])
+
+
+def latest_race_drop(per_drop: DataFrame) -> DataFrame:
+    """Rows of the latest drop that delivered any row for each race.
+
+    The latest drop per race is a partial aggregation joined back on
+    (race_id, file_date), so a race with many rows is never gathered whole.
+    """
+    latest = per_drop.groupBy("race_id").agg(F.max("file_date").alias("file_date"))
+    return per_drop.join(latest, ["race_id", "file_date"], "left_semi")
+
+
+def backfill(spark: SparkSession, layers: Layers, states: dict[str, DataFrame], drops: list[str]) -> None:
+    """Store bulk-computed table states as the result of ``drops`` and record
+    those drops as done, so the incremental pipeline continues from them."""
+    run = Run(spark, layers, lambda *_: None, drops[-1] if drops else "")
+    for table, df in states.items():
+        _write(run, "backfill", table, _with_bucket(table, df), whole=True)
+    # Standings come from the race results just stored, not from a recomputation.
+    race_results = run.stored("race_results")
+    if race_results is not None:
+        _write(run, "backfill", "driver_standings", PR.driver_standings(race_results), whole=True)
+        _write(run, "backfill", "constructor_standings", PR.constructor_standings(race_results), whole=True)
+    for file_date in drops:
+        Run(spark, layers, lambda *_: None, file_date, run_id=run.run_id).log("*", "drop_done", "backfill")
+    register_tables(spark, layers)
