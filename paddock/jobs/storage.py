@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock import pipeline as PL
+from paddock import loads as PL
 from paddock.jobs.common import RaceData
 from paddock.plans import presentation as PR
 from paddock.plans import processed as P

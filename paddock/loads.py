@@ -179,12 +179,22 @@ def upsert_stored(run: Run, job: str, table: str, source: DataFrame) -> None:
     source = _with_bucket(table, source)
     target_path = run.layers.path(table)
     if not S.path_exists(run.spark, target_path):
-        _write(run, job, table, source)
+        if not source.isEmpty():
+            _write(run, job, table, source)
         return
     target = run.spark.read.parquet(target_path).select(*source.columns)
     part = spec.partition
-    moved = target.join(source.select(*keys), keys, "left_semi").select(part)
-    touched = S.partition_values(source.select(part).union(moved), part)
+    touched_by_source = S.partition_values(source, part)
+    if not touched_by_source:
+        return
+    if spec.bucketed:
+        # The bucket derives from race_id, part of every bucketed key: a key
+        # never moves between partitions, and a touched one keeps its rows.
+        affected = target.filter(F.col(part).isin(touched_by_source))
+        _write(run, job, table, upsert(affected, source, keys))
+        return
+    moved = S.partition_values(target.join(source.select(*keys), keys, "left_semi"), part)
+    touched = sorted(set(touched_by_source) | set(moved))
     affected = target.filter(F.col(part).isin(touched))
     left: list = []
 
@@ -212,8 +222,7 @@ def ingest_keyed(run: Run, job: str, dataset: str) -> None:
     """Upsert the drop's checked rows on the dataset's key."""
     rows = P.shape(dataset, P.drop_rows(dataset, run.source(dataset, run.file_date)), run.loaded_at)
     staged, path = run.staged_input(rows)
-    if not staged.isEmpty():
-        upsert_stored(run, job, dataset, staged)
+    upsert_stored(run, job, dataset, staged)
     S.remove_own_folder(run.spark, path)
 
 
@@ -227,8 +236,7 @@ def race_results_job(run: Run, job: str = "race_results") -> None:
         return
     rows = PR.denormalise(drop, *dims, loaded_at=run.loaded_at)
     staged, path = run.staged_input(rows)
-    if not staged.isEmpty():
-        upsert_stored(run, job, "race_results", staged)
+    upsert_stored(run, job, "race_results", staged)
     S.remove_own_folder(run.spark, path)
 
 

@@ -12,7 +12,7 @@ the rules of its ingest job:
 Because each upsert only replaces rows by key, the state after drops
 ``d1 < ... < dn`` is the latest delivered row per key, computed in one keyed
 window however many drops there are (``operators.keys.resolve_drops``).  The
-incremental pipeline (``paddock.pipeline``) applies the same shaping one drop
+incremental pipeline (``paddock.loads``) applies the same shaping one drop
 at a time to stored tables; both give the same rows.
 """
 

@@ -7,7 +7,7 @@ copied over the target's affected partitions with dynamic partition
 overwrite.  Reading and overwriting one folder in the same job would delete
 the input before it is read; staging also keeps a complete copy of the new
 partitions until the target write has succeeded, so a stop in between can be
-repaired by repeating the copy (see ``paddock.pipeline``).
+repaired by repeating the copy (see ``paddock.loads``).
 
 One writer per table is assumed; there is no isolation between writers.
 """

@@ -61,6 +61,8 @@ def _norm(value):
         return value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, _norm(v)) for k, v in value.asDict().items()))
     return value
 
 

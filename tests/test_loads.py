@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from paddock import pipeline as PL
+from paddock import loads as PL
 from paddock.jobs import storage as JS
 from paddock.jobs.common import RaceData
 from paddock.sinks import tables as S
@@ -57,7 +57,7 @@ def test_replaying_latest_drop_changes_only_stamps(spark, replayed):
         assert _rows(S.read_stored(spark, layers.path(table))) == before[table], table
 
 
-def test_resume_finishes_pending_drops(spark, small):
+def test_resume_finishes_pending_drops(spark, small, replayed):
     data = RaceData(spark, small)
     layers = PL.Layers(tempfile.mkdtemp(prefix="layers-"), "processed_r", "presentation_r")
     source = PL.tables_source({name: data.raw(name) for name in PL.DATASETS})
@@ -69,8 +69,8 @@ def test_resume_finishes_pending_drops(spark, small):
     for job, _ in PL.JOBS[:5]:
         PL.run_job(run, job)
     resumed = {r.table_name: r.row_count for r in PL.resume(spark, layers, source, drops, drops[-1]).collect()}
-    fresh = PL.Layers(tempfile.mkdtemp(prefix="layers-"), "processed_f", "presentation_f")
-    rebuilt = {r.table_name: r.row_count for r in PL.rebuild_all_drops(spark, fresh, source, drops).collect()}
+    fresh = replayed[1]
+    rebuilt = {r.table_name: r.row_count for r in replayed[3].collect()}
     assert resumed == rebuilt
     for table in PL.TABLES:
         assert _rows(S.read_stored(spark, layers.path(table))) == _rows(S.read_stored(spark, fresh.path(table)))
