@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from paddock.functions.columns import load_time
 from paddock.operators.changes import audited_merge, upsert
+from paddock.operators.keys import latest_per_key
 from paddock.plans import presentation as PR
 from paddock.plans import processed as P
 from paddock.sinks import tables as S
@@ -166,7 +167,13 @@ def _with_bucket(table: str, df: DataFrame) -> DataFrame:
     return df.withColumn(S.RACE_BUCKET, S.race_bucket()) if TABLES[table].bucketed else df
 
 
-def upsert_stored(run: Run, job: str, table: str, source: DataFrame) -> None:
+def _newer_wins(affected: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the later drop; on a tie the incoming row."""
+    both = affected.withColumn("_incoming", F.lit(0)).unionByName(source.withColumn("_incoming", F.lit(1)))
+    return latest_per_key(both, keys, [F.col("file_date").desc(), F.col("_incoming").desc()]).drop("_incoming")
+
+
+def upsert_stored(run: Run, job: str, table: str, source: DataFrame, newer_wins: bool = False) -> None:
     """Upsert ``source`` on the table's key, rewriting only touched partitions.
 
     Touched partitions are those of the source rows plus those where a source
@@ -191,7 +198,8 @@ def upsert_stored(run: Run, job: str, table: str, source: DataFrame) -> None:
         # The bucket derives from race_id, part of every bucketed key: a key
         # never moves between partitions, and a touched one keeps its rows.
         affected = target.filter(F.col(part).isin(touched_by_source))
-        _write(run, job, table, upsert(affected, source, keys))
+        merged = _newer_wins(affected, source, keys) if newer_wins else upsert(affected, source, keys)
+        _write(run, job, table, merged)
         return
     moved = S.partition_values(target.join(source.select(*keys), keys, "left_semi"), part)
     touched = sorted(set(touched_by_source) | set(moved))
@@ -202,7 +210,8 @@ def upsert_stored(run: Run, job: str, table: str, source: DataFrame) -> None:
         run.log(job, "staged", staging)
         left.extend(S.partition_values(run.spark.read.parquet(staging), part))
 
-    S.overwrite_staged(run.spark, upsert(affected, source, keys), target_path, [part], on_staged=staged)
+    merged = _newer_wins(affected, source, keys) if newer_wins else upsert(affected, source, keys)
+    S.overwrite_staged(run.spark, merged, target_path, [part], on_staged=staged)
     S.empty_partitions(run.spark, target_path, part, [v for v in touched if v not in left])
 
 
