@@ -13,13 +13,12 @@ from paddock.plans import processed as P
 
 
 def _ingest(spark: SparkSession, tables_dir: str, dataset: str, file_date: str | None) -> DataFrame:
-    data = RaceData(spark, tables_dir)
-    return data.processed(dataset, file_date or data.last_drop)
+    # Without a date every drop counts: the state after the latest one.
+    return RaceData(spark, tables_dir).processed(dataset, file_date)
 
 
 def ingest_circuits(spark, tables_dir, file_date=None, data_source: str = "") -> DataFrame:
-    data = RaceData(spark, tables_dir)
-    return P.circuits_state(data.raw("circuits"), file_date or data.last_drop, data_source=data_source)
+    return P.circuits_state(RaceData(spark, tables_dir).raw("circuits"), file_date, data_source=data_source)
 
 
 def ingest_races(spark, tables_dir, file_date=None) -> DataFrame:

@@ -114,8 +114,9 @@ def register_external_table(spark: SparkSession, tables_dir: str, name: str | No
     season, and read one season through the table."""
     name = name or f"{_scratch_database(spark)}.race_results_external"
     location = location or f"{scratch_folder(spark, 'external')}/race_results"
-    S.save_external(RaceData(spark, tables_dir).race_results(), name, location, "race_year")
-    return spark.table(name).filter(F.col("race_year") == season)
+    rows = RaceData(spark, tables_dir).race_results()
+    S.save_external(rows, name, location, "race_year")
+    return spark.table(name).filter(F.col("race_year") == season).select(*rows.columns)
 
 
 def create_table_as_select(spark: SparkSession, tables_dir: str, name: str | None = None,
