@@ -17,6 +17,17 @@ from paddock import loads as PL
 from paddock.jobs.common import RaceData
 from paddock.plans import presentation as PR
 from paddock.plans import processed as P
+from paddock.plans.presentation import RACE_RESULTS_CTE
+from paddock.plans.processed import (
+    PROCESSED_CIRCUITS_CTE,
+    PROCESSED_CONSTRUCTORS_CTE,
+    PROCESSED_DRIVERS_CTE,
+    PROCESSED_LAP_TIMES_CTE,
+    PROCESSED_PIT_STOPS_CTE,
+    PROCESSED_QUALIFYING_CTE,
+    PROCESSED_RACES_CTE,
+    PROCESSED_RESULTS_CTE,
+)
 from paddock.session import scratch_folder
 from paddock.sinks import tables as S
 
@@ -164,3 +175,66 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark.sql(f"SELECT 'permanent' AS view_name, {cols} FROM {database}.race_results_2000"),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+
+OVERWRITE_RACE_PARTITIONS_SQL = """WITH per_drop AS (
+  SELECT * FROM results
+  QUALIFY row_number() OVER (PARTITION BY raceId, driverId, file_date ORDER BY resultId) = 1
+)
+SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id,
+       position, points, laps, file_date
+FROM per_drop QUALIFY file_date = max(file_date) OVER (PARTITION BY raceId)"""
+
+RELOAD_DROP_PARTITIONS_SQL = """SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds, file_date
+FROM (SELECT DISTINCT * FROM lap_times) QUALIFY file_date = max(file_date) OVER (PARTITION BY raceId)"""
+
+PUBLISH_VIEWS_SQL = "WITH " + RACE_RESULTS_CTE + """
+SELECT 'session' AS view_name, race_id, driver_id, race_year, driver_name, points, position FROM race_results WHERE race_year = 2018
+UNION ALL
+SELECT 'global', race_id, driver_id, race_year, driver_name, points, position FROM race_results WHERE race_year = 2012
+UNION ALL
+SELECT 'permanent', race_id, driver_id, race_year, driver_name, points, position FROM race_results WHERE race_year = 2000"""
+
+_STORED_COUNTS = "WITH " + ",\n".join([
+    PROCESSED_CIRCUITS_CTE, PROCESSED_RACES_CTE, PROCESSED_CONSTRUCTORS_CTE, PROCESSED_DRIVERS_CTE,
+    PROCESSED_RESULTS_CTE, PROCESSED_PIT_STOPS_CTE, PROCESSED_LAP_TIMES_CTE, PROCESSED_QUALIFYING_CTE,
+    RACE_RESULTS_CTE,
+]) + """,
+calculated AS (
+  SELECT p.race_id FROM processed_results p
+  JOIN processed_drivers d ON d.driver_id = p.driver_id
+  JOIN processed_constructors k ON k.constructor_id = p.constructor_id
+  JOIN processed_races r ON r.race_id = p.race_id
+  WHERE p.position <= 10
+),
+counts(table_name, job, row_count) AS (
+  SELECT 'circuits', 'ingest_circuits', count(*) FROM processed_circuits
+  UNION ALL SELECT 'races', 'ingest_races', count(*) FROM processed_races
+  UNION ALL SELECT 'constructors', 'ingest_constructors', count(*) FROM processed_constructors
+  UNION ALL SELECT 'drivers', 'ingest_drivers', count(*) FROM processed_drivers
+  UNION ALL SELECT 'results', 'ingest_results', count(*) FROM processed_results
+  UNION ALL SELECT 'pit_stops', 'ingest_pit_stops', count(*) FROM processed_pit_stops
+  UNION ALL SELECT 'lap_times', 'ingest_lap_times', count(*) FROM processed_lap_times
+  UNION ALL SELECT 'qualifying', 'ingest_qualifying', count(*) FROM processed_qualifying
+  UNION ALL SELECT 'race_results', 'race_results', count(*) FROM race_results
+  UNION ALL SELECT 'driver_standings', 'refresh_driver_standings',
+    count(*) FROM (SELECT DISTINCT race_year, driver_name, driver_nationality FROM race_results)
+  UNION ALL SELECT 'constructor_standings', 'refresh_constructor_standings',
+    count(*) FROM (SELECT DISTINCT race_year, team FROM race_results)
+  UNION ALL SELECT 'calculated_race_results', 'calculated_race_results', count(*) FROM calculated
+),
+last_drop AS (
+  SELECT max(file_date) AS d FROM (
+    SELECT file_date FROM circuits UNION ALL SELECT file_date FROM races
+    UNION ALL SELECT file_date FROM constructors UNION ALL SELECT file_date FROM drivers
+    UNION ALL SELECT file_date FROM results UNION ALL SELECT file_date FROM pit_stops
+    UNION ALL SELECT file_date FROM lap_times UNION ALL SELECT file_date FROM qualifying)
+)
+"""
+
+PROCESS_DROP_SQL = _STORED_COUNTS + """SELECT job, (SELECT d FROM last_drop) AS file_date, row_count AS rows_after FROM counts"""
+
+REBUILD_ALL_DROPS_SQL = _STORED_COUNTS + """SELECT table_name, row_count FROM counts"""

@@ -219,3 +219,45 @@ SELECT file_date,
        count(*) FILTER (WHERE prev_drop IS NOT NULL AND before IS DISTINCT FROM now) AS changed_keys,
        count(*) FILTER (WHERE prev_drop IS NOT NULL AND before IS NOT DISTINCT FROM now) AS unchanged_keys
 FROM marked GROUP BY file_date"""
+
+
+def _validate_sql(table: str, key: str, refs: dict[str, str]) -> str:
+    ref_checks = []
+    for column, target in refs.items():
+        idc = ID_COLUMN[target]
+        when = "file_date <= (SELECT d FROM drop_date)" if target == "races" else "file_date = (SELECT d FROM drop_date)"
+        ref_checks.append(f"{column} NOT IN (SELECT {idc} FROM {target} WHERE {when} AND {idc} IS NOT NULL)"
+                          f" OR {column} IS NULL")
+    orphan = " OR ".join(f"({c})" for c in ref_checks) if ref_checks else "false"
+    key_cols = [k.strip() for k in key.split(",")]
+    null_key = " OR ".join(f"{k} IS NULL" for k in key_cols)
+    return f"""SELECT '{table}' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE {null_key}) AS null_key_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM t_{table})) AS duplicate_rows,
+       (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM t_{table})
+                              WHERE NOT ({null_key}) GROUP BY ALL HAVING count(*) > 1)) AS conflicting_keys,
+       count(*) FILTER (WHERE {orphan}) AS orphan_rows
+FROM t_{table}"""
+
+
+def _validate_drop_sql() -> str:
+    ctes = ["""drop_date AS (
+  SELECT max(file_date) AS d FROM (
+    SELECT file_date FROM circuits UNION ALL SELECT file_date FROM races
+    UNION ALL SELECT file_date FROM constructors UNION ALL SELECT file_date FROM drivers
+    UNION ALL SELECT file_date FROM results UNION ALL SELECT file_date FROM pit_stops
+    UNION ALL SELECT file_date FROM lap_times UNION ALL SELECT file_date FROM qualifying))"""]
+    parts = []
+    for name, spec in DATASETS.items():
+        if name == "qualifying":
+            ctes.append(f"t_{name} AS (SELECT *, coalesce(qualifyingId, qualifyId) AS qid FROM {name} "
+                        f"WHERE file_date = (SELECT d FROM drop_date))")
+            key = "qid, raceId"
+        else:
+            ctes.append(f"t_{name} AS (SELECT * FROM {name} WHERE file_date = (SELECT d FROM drop_date))")
+            key = ", ".join(spec.key)
+        parts.append(_validate_sql(name, key, REFERENCES.get(name, {})))
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+VALIDATE_DROP_SQL = _validate_drop_sql()
