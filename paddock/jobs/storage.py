@@ -64,12 +64,14 @@ def process_drop(spark: SparkSession, tables_dir: str, file_date: str | None = N
     return PL.process_drop(spark, layers, source, target)
 
 
-def rebuild_all_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reset fresh layers and replay every drop in date order through all jobs."""
+def rebuild_all_drops(spark: SparkSession, tables_dir: str, one_by_one: bool = False) -> DataFrame:
+    """Reset fresh layers and replay every drop in date order: in one bulk
+    pass by default, or drop by drop through all jobs."""
     data = RaceData(spark, tables_dir)
     layers = _layers(spark, uuid.uuid4().hex[:8])
     source = PL.tables_source({name: data.raw(name) for name in PL.DATASETS})
-    return PL.rebuild_all_drops(spark, layers, source, data.drops)
+    bulk = None if one_by_one else (lambda last: bulk_states(data, last))
+    return PL.rebuild_all_drops(spark, layers, source, data.drops, bulk)
 
 
 def _replace_by_race(spark: SparkSession, per_drop: DataFrame, drops: list[str], columns: list[str]) -> DataFrame:

@@ -142,7 +142,7 @@ class Run:
 
     def stored(self, table: str) -> DataFrame | None:
         path = self.layers.path(table)
-        return S.read_stored(self.spark, path) if S.path_exists(self.spark, path) else None
+        return S.read_stored(self.spark, path) if S.table_exists(self.spark, path) else None
 
     def staged_input(self, df: DataFrame) -> tuple[DataFrame, str]:
         """Write checked rows once to the work area and read them back."""
@@ -185,7 +185,7 @@ def upsert_stored(run: Run, job: str, table: str, source: DataFrame, newer_wins:
     keys = list(spec.keys)
     source = _with_bucket(table, source)
     target_path = run.layers.path(table)
-    if not S.path_exists(run.spark, target_path):
+    if not S.table_exists(run.spark, target_path):
         if not source.isEmpty():
             _write(run, job, table, source)
         return
@@ -316,7 +316,7 @@ def table_counts(spark: SparkSession, layers: Layers, tables=None) -> list[tuple
     out = []
     for table in tables or TABLES:
         path = layers.path(table)
-        out.append((table, spark.read.parquet(path).count() if S.path_exists(spark, path) else 0))
+        out.append((table, spark.read.parquet(path).count() if S.table_exists(spark, path) else 0))
     return out
 
 
@@ -326,7 +326,7 @@ def register_tables(spark: SparkSession, layers: Layers) -> None:
         S.create_database(spark, layers.database(layer), f"{layers.root.rstrip('/')}/{layer}")
     for table, spec in TABLES.items():
         path = layers.path(table)
-        if not S.path_exists(spark, path):
+        if not S.table_exists(spark, path):
             continue
         name = f"{layers.database(spec.layer)}.{table}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
@@ -366,11 +366,29 @@ def reset_layers(spark: SparkSession, layers: Layers) -> None:
         S.create_database(spark, layers.database(layer), f"{layers.root.rstrip('/')}/{layer}")
 
 
-def rebuild_all_drops(spark: SparkSession, layers: Layers, source: DropSource, drops: list[str]) -> DataFrame:
-    """Reset the layers and replay every drop in date order."""
+def rebuild_all_drops(
+    spark: SparkSession,
+    layers: Layers,
+    source: DropSource,
+    drops: list[str],
+    bulk_states: Callable[[str], dict[str, DataFrame]] | None = None,
+) -> DataFrame:
+    """Reset the layers and replay every drop in date order.
+
+    With ``bulk_states(last_drop)`` the replay is one pass: each table's state
+    after all drops (the latest delivered row per key, in drop order) is
+    computed at once and stored, and every drop is journalled as done.  That
+    equals running the drops one by one - a law tested for every table - but
+    shuffles each table once instead of once per drop.  Without it, the drops
+    run through ``process_drop`` one at a time.
+    """
     reset_layers(spark, layers)
-    for file_date in sorted(drops):
-        process_drop(spark, layers, source, file_date)
+    ordered = sorted(drops)
+    if bulk_states is not None and ordered:
+        backfill(spark, layers, bulk_states(ordered[-1]), ordered)
+    else:
+        for file_date in ordered:
+            process_drop(spark, layers, source, file_date)
     return spark.createDataFrame(table_counts(spark, layers), "table_name string, row_count bigint")
 
 
@@ -436,7 +454,7 @@ def replace_races(spark: SparkSession, source: DataFrame, path: str) -> None:
     are rewritten (staged), and the table is created on first use.
     """
     source = source.withColumn(S.RACE_BUCKET, S.race_bucket())
-    if not S.path_exists(spark, path):
+    if not S.table_exists(spark, path):
         S.overwrite_staged(spark, source, path, [S.RACE_BUCKET])
         return
     touched = S.partition_values(source, S.RACE_BUCKET)

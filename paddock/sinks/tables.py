@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """A stored table exists once a write to it has committed (its success
+    marker is present); a folder left by a failed first write does not count."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created in the same run."""
     fs, p = _fs(spark, path)
@@ -95,7 +101,17 @@ def overwrite_staged(
 ) -> None:
     """Stage ``df`` then overwrite the target's partitions present in it (or
     the whole target).  ``on_staged(staging)`` runs between the two steps, so
-    a caller can record the staged copy before the target is touched."""
+    a caller can record the staged copy before the target is touched.
+
+    A target that does not exist yet has nothing to protect: it is written
+    directly (a failed first write leaves no success marker and is redone).
+    """
+    if not table_exists(spark, target):
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        return
     staging = staging_path(target)
     stage(df, staging, partition_by)
     if on_staged is not None:

@@ -32,7 +32,7 @@ def replayed(spark, small):
     data = RaceData(spark, small)
     layers = PL.Layers(tempfile.mkdtemp(prefix="layers-"), "processed_t", "presentation_t")
     source = PL.tables_source({name: data.raw(name) for name in PL.DATASETS})
-    counts = PL.rebuild_all_drops(spark, layers, source, data.drops)
+    counts = PL.rebuild_all_drops(spark, layers, source, data.drops)  # one drop at a time
     return data, layers, source, counts
 
 
@@ -62,10 +62,9 @@ def test_resume_finishes_pending_drops(spark, small, replayed):
     layers = PL.Layers(tempfile.mkdtemp(prefix="layers-"), "processed_r", "presentation_r")
     source = PL.tables_source({name: data.raw(name) for name in PL.DATASETS})
     drops = data.drops
-    for d in drops[:3]:
-        PL.process_drop(spark, layers, source, d)
-    # A stop part way through the fourth drop: only its first five jobs ran.
-    run = PL.Run(spark, layers, source, drops[3])
+    PL.backfill(spark, layers, JS.bulk_states(data, drops[-4]), drops[:-3])
+    # A stop part way through a later drop: only its first five jobs ran.
+    run = PL.Run(spark, layers, source, drops[-3])
     for job, _ in PL.JOBS[:5]:
         PL.run_job(run, job)
     resumed = {r.table_name: r.row_count for r in PL.resume(spark, layers, source, drops, drops[-1]).collect()}
@@ -107,3 +106,13 @@ def test_replace_races_keeps_other_races(spark, tmp_path):
     got = sorted(tuple(r) for r in S.read_stored(spark, path).select("race_id", "lap", "driver_id").collect())
     assert got == [(1, 3, 7), (2, 1, 1)]
     assert untouched == sorted(os.listdir(path))
+
+
+def test_bulk_rebuild_equals_one_by_one(spark, replayed):
+    data, layers, source, counts = replayed
+    bulk = PL.Layers(tempfile.mkdtemp(prefix="layers-"), "processed_b", "presentation_b")
+    bulk_counts = PL.rebuild_all_drops(spark, bulk, source, data.drops, lambda last: JS.bulk_states(data, last))
+    assert sorted(map(tuple, bulk_counts.collect())) == sorted(map(tuple, counts.collect()))
+    for table in PL.TABLES:
+        assert _rows(S.read_stored(spark, bulk.path(table))) == _rows(S.read_stored(spark, layers.path(table))), table
+    assert PL.completed_drops(spark, bulk) == set(data.drops)
