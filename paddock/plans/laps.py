@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.joins import bounded_broadcast
 from paddock.plans.processed import (
     PROCESSED_LAP_TIMES_CTE,
     PROCESSED_PIT_STOPS_CTE,
@@ -31,12 +32,13 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
 def fastest_laps(lap_times: DataFrame) -> DataFrame:
     """Every (driver, lap) that set its race's minimum lap time; ties all appear.
 
-    The minimum per race is a partial aggregation; joining it back on
-    (race_id, milliseconds) touches only rows equal to the minimum, with the
-    lap rows spread by both columns rather than by race alone.
+    The minimum per race is a partial aggregation (one row per race); it is
+    materialised, counted and broadcast when small, so the lap rows are
+    filtered where they lie instead of being shuffled again by race - no task
+    ever holds a whole race.
     """
     best = lap_times.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
-    return lap_times.join(best, ["race_id", "milliseconds"]).select(
+    return lap_times.join(bounded_broadcast(best), ["race_id", "milliseconds"]).select(
         "race_id", "driver_id", "lap", "milliseconds", "time"
     )
 

@@ -10,8 +10,9 @@ result, and a result whose dimension rows are missing in its drop drops out
 plan: every drop's results are joined to the dimension versions current at
 that drop (an equi-join on id plus a per-drop version map), and the latest
 surviving candidate per key wins.  The per-drop dimension versions are small
-(dimensions do not grow with the data); the size-checked join strategy of the
-planner broadcasts them when they fit and falls back to a sort-merge join.
+(dimensions do not grow with the data); each
+side is broadcast only when its input files fit under the broadcast threshold
+(``operators.joins.small_side``), else Spark's sort-merge join applies.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import load_time, position_score
-from paddock.operators.keys import latest_per_key, resolve_drops
+from paddock.operators.joins import small_side
+from paddock.operators.keys import latest_per_key
 from paddock.plans import processed as P
 from paddock.sources.drops import up_to
 
@@ -72,7 +74,12 @@ def denormalise(
         F.col("nationality").alias("driver_nationality"),
     )
     co = constructors.select("constructor_id", F.col("name").alias("team"))
-    joined = r.join(ra, "race_id").join(ci, "_circuit_id").join(dr, "driver_id").join(co, "constructor_id")
+    joined = (
+        r.join(small_side(ra), "race_id")
+        .join(small_side(ci), "_circuit_id")
+        .join(small_side(dr), "driver_id")
+        .join(small_side(co), "constructor_id")
+    )
     return joined.select(
         *[c for c in RACE_RESULTS_COLUMNS if c != "created_date"],
         (loaded_at if loaded_at is not None else load_time()).alias("created_date"),
@@ -117,7 +124,7 @@ def race_results_state(
     race_versions = P.shape_races(P.drop_rows_all_drops(races_raw, "races")).select(
         "race_id", "race_year", "name", "race_timestamp", "circuit_id", F.col("file_date").alias("_race_drop")
     )
-    with_race = per_drop.join(race_versions, "race_id").filter(F.col("_race_drop") <= F.col("file_date"))
+    with_race = per_drop.join(small_side(race_versions), "race_id").filter(F.col("_race_drop") <= F.col("file_date"))
     with_race = latest_per_key(
         with_race, ["race_id", "driver_id", "file_date"], [F.col("_race_drop").desc()]
     ).drop("_race_drop")
@@ -141,9 +148,9 @@ def race_results_state(
     )
     co = constructors.select("constructor_id", "file_date", F.col("name").alias("team"))
     candidates = (
-        r.join(ci, ["_circuit_id", "file_date"])
-        .join(dr, ["driver_id", "file_date"])
-        .join(co, ["constructor_id", "file_date"])
+        r.join(small_side(ci), ["_circuit_id", "file_date"])
+        .join(small_side(dr), ["driver_id", "file_date"])
+        .join(small_side(co), ["constructor_id", "file_date"])
     )
     latest = latest_per_key(candidates, ["race_id", "driver_id"], [F.col("file_date").desc()])
     return latest.select(
@@ -216,9 +223,9 @@ def scored_finishes(
     """
     r = results.filter(F.col("position") <= 10).select("race_id", "driver_id", "constructor_id", "position", "points")
     joined = (
-        r.join(drivers.select("driver_id", F.col("name").alias("driver_name")), "driver_id")
-        .join(constructors.select("constructor_id", F.col("name").alias("team_name")), "constructor_id")
-        .join(races.select("race_id", "race_year"), "race_id")
+        r.join(small_side(drivers.select("driver_id", F.col("name").alias("driver_name"))), "driver_id")
+        .join(small_side(constructors.select("constructor_id", F.col("name").alias("team_name"))), "constructor_id")
+        .join(small_side(races.select("race_id", "race_year")), "race_id")
     )
     return joined.select(
         "race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
