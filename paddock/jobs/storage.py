@@ -179,7 +179,7 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected-result SQL (DuckDB)
 
 
 OVERWRITE_RACE_PARTITIONS_SQL = """WITH per_drop AS (

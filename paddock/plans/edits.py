@@ -35,7 +35,7 @@ def first_deliveries(results_raw: DataFrame) -> DataFrame:
     return first.select(*EDIT_COLUMNS, "file_date")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected-result SQL (DuckDB)
 
 RESCORE_TOP_TEN_SQL = "WITH " + PROCESSED_RESULTS_CTE + """
 SELECT result_id, race_id, driver_id, position,

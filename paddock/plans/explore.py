@@ -69,7 +69,7 @@ def first_rows(races: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected-result SQL (DuckDB)
 
 _SIDES = "WITH " + PROCESSED_CIRCUITS_CTE + ",\n" + PROCESSED_RACES_CTE + """,
 c AS (SELECT circuit_id, name AS circuit_name, location, country FROM processed_circuits WHERE circuit_id < 70),

@@ -86,7 +86,7 @@ def approx_distinct_drivers(results: DataFrame, races: DataFrame, small: int = 1
     )
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected-result SQL (DuckDB)
 
 PIT_STOP_SUMMARY_SQL = "WITH " + PROCESSED_PIT_STOPS_CTE + """
 SELECT race_id, driver_id, count(*) AS stops, CAST(sum(milliseconds) AS BIGINT) AS total_stop_ms,

@@ -271,7 +271,7 @@ def calculated_race_results_state(
     )
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected-result SQL (DuckDB)
 # The stored race_results after every drop, over the raw drop tables: each
 # drop's results joined to the race version and dimension drop current at that
 # drop, the latest surviving candidate per key kept.  created_date is a load

@@ -207,7 +207,7 @@ def circuits_state(raw, upto=None, loaded_at=None, data_source: str = "") -> Dat
     return shape_circuits(dimension_state(raw, "circuits", upto), data_source, loaded_at)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected-result SQL (DuckDB)
 # Common table expressions over the raw drop tables that state the processed
 # tables after every drop.  Tests run them in DuckDB and compare each query
 # built on them with its Spark plan.

@@ -20,7 +20,7 @@ from paddock.plans.reports import CALCULATED_CTE
 from paddock.sources.schemas import DATASETS
 
 # Which id columns of each raw table refer to which table, for orphan checks.
-REFERENCES: dict[str, dict[str, str]] = {
+FOREIGN_KEYS: dict[str, dict[str, str]] = {
     "races": {"circuitId": "circuits"},
     "results": {"raceId": "races", "driverId": "drivers", "constructorId": "constructors"},
     "pit_stops": {"raceId": "races", "driverId": "drivers"},
@@ -58,8 +58,8 @@ def validate_drop(raw: dict[str, DataFrame], file_date: str) -> DataFrame:
 
     A row is an orphan when its race id matches no race delivered up to the
     drop, or its driver, constructor or circuit id matches no row of that
-    dimension in the drop itself.  Reference ids are de-duplicated before the
-    joins, so a reference never multiplies rows.
+    dimension in the drop itself.  Referenced ids are de-duplicated before the
+    joins, so a lookup never multiplies rows.
     """
     parts = []
     for name, spec in DATASETS.items():
@@ -69,7 +69,7 @@ def validate_drop(raw: dict[str, DataFrame], file_date: str) -> DataFrame:
             rows = rows.withColumn("_qualifying_id", F.coalesce("qualifyingId", "qualifyId"))
             keys = ["_qualifying_id", "raceId"]
         missing = []
-        for column, target in REFERENCES.get(name, {}).items():
+        for column, target in FOREIGN_KEYS.get(name, {}).items():
             ref = raw[target]
             ref = ref.filter(F.col("file_date") <= file_date) if target == "races" else ref.filter(
                 F.col("file_date") == file_date
@@ -172,7 +172,7 @@ def lap_coverage(results: DataFrame, lap_times: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected-result SQL (DuckDB)
 
 RESULTS_PER_RACE_INVENTORY_SQL = "WITH " + PROCESSED_RESULTS_CTE + """
 SELECT race_id, count(*) AS row_count FROM processed_results GROUP BY race_id"""
@@ -256,7 +256,7 @@ def _validate_drop_sql() -> str:
         else:
             ctes.append(f"t_{name} AS (SELECT * FROM {name} WHERE file_date = (SELECT d FROM drop_date))")
             key = ", ".join(spec.key)
-        parts.append(_validate_sql(name, key, REFERENCES.get(name, {})))
+        parts.append(_validate_sql(name, key, FOREIGN_KEYS.get(name, {})))
     return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(parts)
 
 

@@ -131,7 +131,7 @@ def season_results_by_parameter(spark: SparkSession, race_results: DataFrame, se
     )
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected-result SQL (DuckDB)
 
 CALCULATED_CTE = ",\n".join(
     [PROCESSED_RESULTS_CTE, PROCESSED_RACES_CTE, PROCESSED_DRIVERS_CTE, PROCESSED_CONSTRUCTORS_CTE]

@@ -1,4 +1,4 @@
-"""Row-level changes and versioned history against reference SQL and by hand."""
+"""Row-level changes and versioned history against expected-result SQL and by hand."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck_sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, duck_sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_sf001, sql)
 
 

@@ -1,4 +1,4 @@
-"""Filter, join, quality and lap jobs against reference SQL run in DuckDB (sf0.01)."""
+"""Filter, join, quality and lap jobs against expected-result SQL run in DuckDB (sf0.01)."""
 
 import math
 
@@ -32,7 +32,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck_sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, duck_sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_sf001, sql)
 
 

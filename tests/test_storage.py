@@ -1,4 +1,4 @@
-"""Ingest, presentation and storage jobs: reference SQL where results are
+"""Ingest, presentation and storage jobs: expected-result SQL where results are
 fixed, and the stored copies equal what they were written from."""
 
 import pytest
@@ -35,7 +35,7 @@ INGEST = [
 
 
 @pytest.mark.parametrize("job,cte,name,cols", INGEST, ids=[c[0].__name__ for c in INGEST])
-def test_ingest_matches_reference_sql(spark, sf001, duck_sf001, job, cte, name, cols):
+def test_ingest_matches_expected_sql(spark, sf001, duck_sf001, job, cte, name, cols):
     assert_same_rows(_without_stamps(job(spark, sf001)), duck_sf001, f"WITH {cte} SELECT {cols} FROM {name}")
 
 
@@ -46,12 +46,12 @@ def test_ingest_columns_and_types(spark, sf001):
     assert types["result_id"] == "bigint" and types["points"] == "float" and "status_id" not in types
 
 
-def test_race_results_matches_reference_sql(spark, sf001, duck_sf001):
+def test_race_results_matches_expected_sql(spark, sf001, duck_sf001):
     df = _without_stamps(JP.race_results(spark, sf001))
     assert_same_rows(df, duck_sf001, "WITH " + RACE_RESULTS_CTE + " SELECT * FROM race_results")
 
 
-def test_calculated_matches_reference_sql(spark, sf001, duck_sf001):
+def test_calculated_matches_expected_sql(spark, sf001, duck_sf001):
     df = JP.calculated_race_results(spark, sf001)
     assert df.columns[-2:] == ["created_date", "updated_date"]
     assert_same_rows(_without_stamps(df), duck_sf001, "WITH " + R.CALCULATED_CTE + " SELECT * FROM calculated")
@@ -66,7 +66,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck_sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, duck_sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_sf001, sql)
 
 
