@@ -50,12 +50,3 @@ def position_score(base: int, position: Column) -> Column:
 def load_time(when: str | None = None) -> Column:
     """The load timestamp: ``current_timestamp()`` unless a fixed time is given."""
     return F.current_timestamp() if when is None else F.lit(when).cast("timestamp")
-
-
-def with_lineage(df: DataFrame, file_date: Column | str, loaded_at: Column, **tags: str) -> DataFrame:
-    """Add literal tags, ``ingestion_date`` and ``file_date`` in one projection."""
-    fd = F.lit(file_date) if isinstance(file_date, str) else file_date
-    extra = {name: F.lit(value) for name, value in tags.items()}
-    extra["ingestion_date"] = loaded_at
-    extra["file_date"] = fd
-    return df.withColumns(extra)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.plans import presentation as PR
 from paddock.plans import processed as P
@@ -64,7 +63,3 @@ class RaceData:
         return PR.calculated_race_results_state(
             self.raw("results"), self.raw("drivers"), self.raw("constructors"), self.raw("races"), upto
         )
-
-
-def no_rows_like(df: DataFrame) -> DataFrame:
-    return df.filter(F.lit(False))

@@ -81,28 +81,3 @@ def collapse_repeats(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame
     one key, or NULL key parts, fail the job."""
     marker = "_one_drop"
     return resolve_drops(df.withColumn(marker, F.lit(0)), keys, what, drop_col=marker).drop(marker)
-
-
-
-def key_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Data-quality counts for one keyed table, as a single row:
-
-    ``rows``, ``null_key_rows`` (a key part NULL), ``duplicate_rows`` (rows
-    minus distinct whole rows) and ``conflicting_keys`` (non-NULL keys carried
-    by two or more different rows).  Two aggregations, both with map-side
-    partial aggregation; only per-key counts cross the network twice.
-    """
-    cols = df.columns
-    # Group identical rows first: every whole row maps to (count).
-    whole = df.groupBy(*[F.col(c) for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = whole.groupBy(*keys).agg(
-        F.sum("_copies").alias("_rows"),
-        F.count(F.lit(1)).alias("_distinct"),
-    )
-    null_key = any_null(keys)
-    return per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(null_key, F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
-        F.coalesce(F.sum(F.col("_rows") - F.col("_distinct")), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-        F.count(F.when(~null_key & (F.col("_distinct") > 1), F.lit(1))).cast("bigint").alias("conflicting_keys"),
-    )

@@ -26,17 +26,6 @@ from paddock.operators.keys import collapse_repeats, resolve_drops
 from paddock.sources.drops import up_to
 from paddock.sources.schemas import DATASETS
 
-# Processed key of each dataset, after renaming.
-PROCESSED_KEYS: dict[str, tuple[str, ...]] = {
-    "circuits": ("circuit_id",),
-    "constructors": ("constructor_id",),
-    "drivers": ("driver_id",),
-    "races": ("race_id",),
-    "results": ("race_id", "driver_id"),
-    "pit_stops": ("race_id", "driver_id", "stop"),
-    "lap_times": ("race_id", "driver_id", "lap"),
-    "qualifying": ("qualifying_id", "race_id"),
-}
 
 
 def _stamp(df: DataFrame, loaded_at: Column | None) -> DataFrame:

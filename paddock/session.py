@@ -1,11 +1,9 @@
-"""Session helpers: building a session, scoped settings and the shared scratch root."""
+"""Session helpers: building a session and finding the shared scratch folder."""
 
 from __future__ import annotations
 
-import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -43,27 +41,6 @@ def build_session(
     return spark
 
 
-@contextlib.contextmanager
-def scoped_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
-    """Set session settings for the duration of a block, then restore them.
-
-    Keys use underscores for dots, e.g. ``spark_sql_sources_partitionOverwriteMode``
-    is not needed: pass the real key through ``**{"spark.sql....": value}``.
-    """
-    previous = {}
-    for key, value in settings.items():
-        previous[key] = spark.conf.get(key, None)
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 

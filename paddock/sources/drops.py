@@ -18,11 +18,6 @@ def drop_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def drop_dates(drops: DataFrame) -> DataFrame:
-    """The distinct drop dates present in a drop table, as a one-column DataFrame."""
-    return drops.select("file_date").distinct()
-
-
 def up_to(drops: DataFrame, file_date: str | None) -> DataFrame:
     """Rows delivered by drops up to and including ``file_date`` (all if None)."""
     if file_date is None:
@@ -30,11 +25,6 @@ def up_to(drops: DataFrame, file_date: str | None) -> DataFrame:
     return drops.filter(F.col("file_date") <= F.lit(file_date))
 
 
-def of_drop(drops: DataFrame, file_date: str) -> DataFrame:
-    """Rows delivered by exactly one drop."""
-    return drops.filter(F.col("file_date") == F.lit(file_date))
-
-
 def drop_folder(raw_root: str, file_date: str) -> str:
     return f"{raw_root.rstrip('/')}/{file_date}"
 
