@@ -103,6 +103,7 @@ class Layers:
     root: str
     processed_db: str = "processed"
     presentation_db: str = "presentation"
+    bucket_width: int = S.RACE_BUCKET_WIDTH  # race ids per partition of processed facts
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{TABLES[table].layer}/{table}"
@@ -163,8 +164,8 @@ def _write(run: Run, job: str, table: str, df: DataFrame, whole: bool = False) -
     )
 
 
-def _with_bucket(table: str, df: DataFrame) -> DataFrame:
-    return df.withColumn(S.RACE_BUCKET, S.race_bucket()) if TABLES[table].bucketed else df
+def _with_bucket(layers: Layers, table: str, df: DataFrame) -> DataFrame:
+    return df.withColumn(S.RACE_BUCKET, S.race_bucket(layers.bucket_width)) if TABLES[table].bucketed else df
 
 
 def _newer_wins(affected: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
@@ -183,7 +184,7 @@ def upsert_stored(run: Run, job: str, table: str, source: DataFrame, newer_wins:
     """
     spec = TABLES[table]
     keys = list(spec.keys)
-    source = _with_bucket(table, source)
+    source = _with_bucket(run.layers, table, source)
     target_path = run.layers.path(table)
     if not S.table_exists(run.spark, target_path):
         if not source.isEmpty():
@@ -446,14 +447,14 @@ def tables_source(drop_tables: dict[str, DataFrame]) -> DropSource:
     return lambda dataset, file_date: drop_tables[dataset].filter(F.col("file_date") == file_date)
 
 
-def replace_races(spark: SparkSession, source: DataFrame, path: str) -> None:
+def replace_races(spark: SparkSession, source: DataFrame, path: str, width: int = S.RACE_BUCKET_WIDTH) -> None:
     """Store ``source`` so that every race it holds keeps exactly its rows.
 
     Stored rows of the source's races are dropped and the source rows added;
     other races keep their rows.  Only the race-id ranges the source touches
     are rewritten (staged), and the table is created on first use.
     """
-    source = source.withColumn(S.RACE_BUCKET, S.race_bucket())
+    source = source.withColumn(S.RACE_BUCKET, S.race_bucket(width))
     if not S.table_exists(spark, path):
         S.overwrite_staged(spark, source, path, [S.RACE_BUCKET])
         return
@@ -478,7 +479,7 @@ def backfill(spark: SparkSession, layers: Layers, states: dict[str, DataFrame],
     those drops as done, so the incremental pipeline continues from them."""
     run = Run(spark, layers, lambda *_: None, drops[-1] if drops else "")
     for table, df in states.items():
-        _write(run, "backfill", table, _with_bucket(table, df), whole=True)
+        _write(run, "backfill", table, _with_bucket(layers, table, df), whole=True)
     # Standings come from the race results just stored, not from a recomputation.
     race_results = run.stored("race_results")
     if race_results is not None:

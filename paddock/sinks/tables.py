@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 # Processed fact tables are partitioned by a range of race ids rather than one
 # folder per race: a few hundred partitions at full scale instead of tens of
 # thousands of tiny folders, while a drop still touches only its races' ranges.
+# The width is a deployment setting (``Layers.bucket_width``): choose it so a
+# partition holds a few hundred megabytes of the largest table.
 RACE_BUCKET_WIDTH = 100
 RACE_BUCKET = "race_bucket"
 
 
-def race_bucket(race_id: str = "race_id"):
-    return F.floor(F.col(race_id) / F.lit(RACE_BUCKET_WIDTH)).cast("bigint")
+def race_bucket(width: int = RACE_BUCKET_WIDTH, race_id: str = "race_id"):
+    return F.floor(F.col(race_id) / F.lit(width)).cast("bigint")
 
 
 def _fs(spark: SparkSession, path: str):
