@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.jobs.common import RaceData
+from paddock.plans import insights as I
 from paddock.plans import presentation as PR
 from paddock.plans import reports as R
 
@@ -75,3 +76,15 @@ def results_for_listed_seasons(spark: SparkSession, tables_dir: str, seasons=(20
 
 def season_results_by_parameter(spark: SparkSession, tables_dir: str, season=2020) -> DataFrame:
     return R.season_results_by_parameter(spark, RaceData(spark, tables_dir).race_results(), season)
+
+
+def season_points_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running championship points per driver through each season's rounds."""
+    data = RaceData(spark, tables_dir)
+    return I.points_progression(data.race_results(), data.processed("races"))
+
+
+def qualifying_vs_finish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average qualifying and finishing positions per driver and season."""
+    data = RaceData(spark, tables_dir)
+    return I.qualifying_vs_finish(data.processed("qualifying"), data.processed("results"), data.processed("races"))

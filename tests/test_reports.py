@@ -4,6 +4,7 @@ import pytest
 
 from paddock.jobs import presentation as JP
 from paddock.jobs import reports as JR
+from paddock.plans import insights as I
 from paddock.plans import presentation as PR
 from paddock.plans import reports as R
 from tests.conftest import assert_same_rows
@@ -28,6 +29,8 @@ CASES = [
     (JR.season_result_counts, R.SEASON_RESULT_COUNTS_SQL),
     (JR.results_for_listed_seasons, R.RESULTS_FOR_LISTED_SEASONS_SQL),
     (JR.season_results_by_parameter, R.SEASON_RESULTS_BY_PARAMETER_SQL),
+    (JR.season_points_progression, I.SEASON_POINTS_PROGRESSION_SQL),
+    (JR.qualifying_vs_finish, I.QUALIFYING_VS_FINISH_SQL),
 ]
 
 
@@ -49,3 +52,12 @@ def test_empty_season_list_keeps_nothing(spark, sf001):
 def test_season_counts_one_row_for_missing_season(spark, sf001):
     rows = JR.season_result_counts(spark, sf001, season=1800).collect()
     assert len(rows) == 1 and rows[0].result_rows == 0 and rows[0].total_points is None
+
+
+def test_progression_ends_at_season_total(spark, sf001):
+    from pyspark.sql import functions as F
+    prog = JR.season_points_progression(spark, sf001)
+    last = prog.groupBy("race_year", "driver_id").agg(
+        F.max_by("cumulative_points", F.struct("round", "race_id")).alias("final"), F.sum("points").alias("total")
+    )
+    assert last.filter(F.abs(F.col("final") - F.col("total")) > 1e-6).count() == 0
