@@ -90,14 +90,23 @@ def _dimension_versions(raw: DataFrame, dataset: str, what_drops: DataFrame) ->
     """Processed dimension rows tagged with every fact drop they are current for.
 
     ``what_drops`` holds the fact drops (``file_date``).  For each of them the
-    current dimension drop is the latest one at or before it; the map of
-    fact drop -> dimension drop is drops x drops in size, independent of data.
+    current dimension drop is the latest one at or before it: an as-of lookup
+    done by listing both kinds of drop date in order and carrying the last
+    dimension drop forward (one row per drop date, so the ordering window is
+    as small as the calendar of drops; no pairs of drops are formed).
     """
-    dim_drops = raw.select(F.col("file_date").alias("_dim_drop")).distinct()
+    dim_drops = raw.select(F.col("file_date").alias("_date")).distinct().select(
+        "_date", F.col("_date").alias("_dim_drop"), F.lit(0).alias("_fact")
+    )
+    fact_drops = what_drops.select(
+        F.col("file_date").alias("_date"), F.lit(None).cast("string").alias("_dim_drop"), F.lit(1).alias("_fact")
+    )
+    ordered = Window.orderBy("_date", "_fact").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     current = (
-        what_drops.join(dim_drops, F.col("_dim_drop") <= F.col("file_date"))
-        .groupBy("file_date")
-        .agg(F.max("_dim_drop").alias("_dim_drop"))
+        dim_drops.unionByName(fact_drops)
+        .select("_date", "_fact", F.last("_dim_drop", ignorenulls=True).over(ordered).alias("_dim_drop"))
+        .filter((F.col("_fact") == 1) & F.col("_dim_drop").isNotNull())
+        .select(F.col("_date").alias("file_date"), "_dim_drop")
     )
     rows = P.drop_rows_all_drops(raw, dataset)
     shaped = P.shape(dataset, rows).drop("ingestion_date").withColumnRenamed("file_date", "_dim_drop")
