@@ -86,31 +86,45 @@ def denormalise(
     )
 
 
-def _dimension_versions(raw: DataFrame, dataset: str, what_drops: DataFrame) -> DataFrame:
-    """Processed dimension rows tagged with every fact drop they are current for.
-
-    ``what_drops`` holds the fact drops (``file_date``).  For each of them the
-    current dimension drop is the latest one at or before it: an as-of lookup
-    done by listing both kinds of drop date in order and carrying the last
-    dimension drop forward (one row per drop date, so the ordering window is
-    as small as the calendar of drops; no pairs of drops are formed).
+def current_dimension_drops(fact_drops: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """For every fact drop, the dimension drop current at it, per dimension.
+
+    The current drop of a dimension is its latest drop at or before the fact
+    drop.  All drop dates are listed once in date order and each dimension's
+    last drop is carried forward - an as-of lookup by one window over the
+    calendar of drops (a handful of rows), forming no pairs of drops.
+    Columns: ``file_date`` and ``<dimension>_drop`` for each dimension.
     """
-    dim_drops = raw.select(F.col("file_date").alias("_date")).distinct().select(
-        "_date", F.col("_date").alias("_dim_drop"), F.lit(0).alias("_fact")
-    )
-    fact_drops = what_drops.select(
-        F.col("file_date").alias("_date"), F.lit(None).cast("string").alias("_dim_drop"), F.lit(1).alias("_fact")
-    )
+    names = list(dimensions)
+    parts = [
+        fact_drops.select(
+            F.col("file_date").alias("_date"), F.lit(1).alias("_fact"),
+            *[F.lit(None).cast("string").alias(f"{n}_drop") for n in names],
+        )
+    ]
+    for name, raw in dimensions.items():
+        parts.append(
+            raw.select(F.col("file_date").alias("_date")).distinct().select(
+                "_date", F.lit(0).alias("_fact"),
+                *[(F.col("_date") if n == name else F.lit(None).cast("string")).alias(f"{n}_drop") for n in names],
+            )
+        )
+    calendar = parts[0]
+    for part in parts[1:]:
+        calendar = calendar.unionByName(part)
     ordered = Window.orderBy("_date", "_fact").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    current = (
-        dim_drops.unionByName(fact_drops)
-        .select("_date", "_fact", F.last("_dim_drop", ignorenulls=True).over(ordered).alias("_dim_drop"))
-        .filter((F.col("_fact") == 1) & F.col("_dim_drop").isNotNull())
-        .select(F.col("_date").alias("file_date"), "_dim_drop")
+    carried = calendar.select(
+        "_date", "_fact", *[F.last(f"{n}_drop", ignorenulls=True).over(ordered).alias(f"{n}_drop") for n in names]
     )
+    return carried.filter(F.col("_fact") == 1).select(F.col("_date").alias("file_date"), *[f"{n}_drop" for n in names])
+
+
+def _dimension_versions(raw: DataFrame, dataset: str, current: DataFrame) -> DataFrame:
+    """Processed dimension rows tagged with every fact drop they are current for."""
     rows = P.drop_rows_all_drops(raw, dataset)
-    shaped = P.shape(dataset, rows).drop("ingestion_date").withColumnRenamed("file_date", "_dim_drop")
-    return shaped.join(current, "_dim_drop").drop("_dim_drop")
+    shaped = P.shape(dataset, rows).drop("ingestion_date").withColumnRenamed("file_date", f"{dataset}_drop")
+    mapping = current.select("file_date", f"{dataset}_drop").filter(F.col(f"{dataset}_drop").isNotNull())
+    return shaped.join(mapping, f"{dataset}_drop").drop(f"{dataset}_drop")
 
 
 def race_results_state(
@@ -138,9 +152,15 @@ def race_results_state(
         with_race, ["race_id", "driver_id", "file_date"], [F.col("_race_drop").desc()]
     ).drop("_race_drop")
 
-    circuits = _dimension_versions(up_to(circuits_raw, upto), "circuits", fact_drops)
-    drivers = _dimension_versions(up_to(drivers_raw, upto), "drivers", fact_drops)
-    constructors = _dimension_versions(up_to(constructors_raw, upto), "constructors", fact_drops)
+    dims = {
+        "circuits": up_to(circuits_raw, upto),
+        "drivers": up_to(drivers_raw, upto),
+        "constructors": up_to(constructors_raw, upto),
+    }
+    current = current_dimension_drops(fact_drops, dims)
+    circuits = _dimension_versions(dims["circuits"], "circuits", current)
+    drivers = _dimension_versions(dims["drivers"], "drivers", current)
+    constructors = _dimension_versions(dims["constructors"], "constructors", current)
 
     r = with_race.select(
         "race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
