@@ -88,3 +88,11 @@ def qualifying_vs_finish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average qualifying and finishing positions per driver and season."""
     data = RaceData(spark, tables_dir)
     return I.qualifying_vs_finish(data.processed("qualifying"), data.processed("results"), data.processed("races"))
+
+
+def team_pit_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pit-stop totals and average stop time per team and season."""
+    data = RaceData(spark, tables_dir)
+    return I.team_pit_stops(
+        data.processed("pit_stops"), data.processed("results"), data.processed("constructors"), data.processed("races")
+    )

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from paddock.operators.joins import small_side
 from paddock.plans.presentation import RACE_RESULTS_CTE
-from paddock.plans.processed import PROCESSED_QUALIFYING_CTE, PROCESSED_RACES_CTE, PROCESSED_RESULTS_CTE
+from paddock.plans.processed import (
+    PROCESSED_CONSTRUCTORS_CTE,
+    PROCESSED_PIT_STOPS_CTE,
+    PROCESSED_QUALIFYING_CTE,
+    PROCESSED_RACES_CTE,
+    PROCESSED_RESULTS_CTE,
+)
 
 
 def points_progression(race_results: DataFrame, races: DataFrame) -> DataFrame:
@@ -51,6 +57,32 @@ def qualifying_vs_finish(qualifying: DataFrame, results: DataFrame, races: DataF
     )
 
 
+def team_pit_stops(pit_stops: DataFrame, results: DataFrame, constructors: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season and team: cars that stopped, stops, stops per car, and the
+    average and longest stop time.
+
+    Stops are aggregated per race and car first (map-side), so the joins to
+    results, teams and seasons see one row per car and race.
+    """
+    per_car = pit_stops.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("_stops"),
+        F.sum("milliseconds").alias("_ms"),
+        F.count("milliseconds").alias("_timed"),
+        F.max("milliseconds").alias("_longest"),
+    )
+    team = results.select("race_id", "driver_id", "constructor_id")
+    names = small_side(constructors.select("constructor_id", F.col("name").alias("team")))
+    season = small_side(races.select("race_id", "race_year"))
+    rows = per_car.join(team, ["race_id", "driver_id"]).join(names, "constructor_id").join(season, "race_id")
+    return rows.groupBy("race_year", "team").agg(
+        F.count(F.lit(1)).alias("cars"),
+        F.sum("_stops").cast("bigint").alias("stops"),
+        (F.sum("_stops") / F.count(F.lit(1))).alias("stops_per_car"),
+        (F.sum("_ms") / F.sum("_timed")).alias("avg_stop_ms"),
+        F.max("_longest").alias("longest_stop_ms"),
+    )
+
+
 # ------------------------------------------------- expected-result SQL (DuckDB)
 
 SEASON_POINTS_PROGRESSION_SQL = "WITH " + RACE_RESULTS_CTE + ",\n" + PROCESSED_RACES_CTE + """
@@ -69,3 +101,20 @@ JOIN processed_results p ON p.race_id = q.race_id AND p.driver_id = q.driver_id
 JOIN processed_races r ON r.race_id = q.race_id
 WHERE q.position IS NOT NULL AND p.position IS NOT NULL
 GROUP BY r.race_year, q.driver_id"""
+
+TEAM_PIT_STOPS_SQL = "WITH " + ",\n".join(
+    [PROCESSED_PIT_STOPS_CTE, PROCESSED_RESULTS_CTE, PROCESSED_CONSTRUCTORS_CTE, PROCESSED_RACES_CTE]
+) + """,
+per_car AS (
+  SELECT race_id, driver_id, count(*) AS stops, sum(milliseconds) AS ms, count(milliseconds) AS timed,
+         max(milliseconds) AS longest
+  FROM processed_pit_stops GROUP BY race_id, driver_id
+)
+SELECT r.race_year, k.name AS team, count(*) AS cars, CAST(sum(c.stops) AS BIGINT) AS stops,
+       sum(c.stops) / count(*) AS stops_per_car, sum(c.ms) / sum(c.timed) AS avg_stop_ms,
+       max(c.longest) AS longest_stop_ms
+FROM per_car c
+JOIN processed_results p ON p.race_id = c.race_id AND p.driver_id = c.driver_id
+JOIN processed_constructors k ON k.constructor_id = p.constructor_id
+JOIN processed_races r ON r.race_id = c.race_id
+GROUP BY r.race_year, k.name"""

@@ -31,6 +31,7 @@ CASES = [
     (JR.season_results_by_parameter, R.SEASON_RESULTS_BY_PARAMETER_SQL),
     (JR.season_points_progression, I.SEASON_POINTS_PROGRESSION_SQL),
     (JR.qualifying_vs_finish, I.QUALIFYING_VS_FINISH_SQL),
+    (JR.team_pit_stops, I.TEAM_PIT_STOPS_SQL),
 ]
 
 
