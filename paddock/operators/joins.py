@@ -3,9 +3,10 @@
 Catalyst estimates sizes after windows, aggregates and joins pessimistically,
 so a dimension derived from a few kilobytes of files can still be planned as
 a sort-merge join, shuffling the large side once per dimension.  Here the
-check is made on what the side actually reads: the total size of its input
-files, from file-system metadata (no Spark job).  Below the limit the side is
-broadcast; above it the hint is left off and Spark's shuffle joins apply.
+check is made on what the side actually reads: the total size of the files
+behind its relations, known from the file listing Spark already made (no
+Spark job).  Below the limit the side is broadcast; above it the hint is left
+off and Spark's shuffle joins apply.
 """
 
 from __future__ import annotations
@@ -17,19 +18,19 @@ DEFAULT_LIMIT = 10 * 1024 * 1024  # bytes of input files, like Spark's own thres
 
 
 def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files ``df`` reads, or None when it reads none
-    (e.g. built from local rows) or sizes cannot be listed."""
-    spark = df.sparkSession
-    files = df.inputFiles()
-    if not files:
-        return None
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    """Total size of the relations ``df`` reads, from its analysed plan: each
+    file-based leaf knows the size of its listed files, so no extra planning
+    pass and no file-system call is needed.  None when a leaf is not a file
+    relation (e.g. rows built in memory)."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            return None
+        size = leaf.stats().sizeInBytes()
+        total += int(size if isinstance(size, int) else size.toString())
+    return total if leaves.size() else None
 
 
 def broadcast_limit(df: DataFrame) -> int:
