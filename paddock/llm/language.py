@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.documents import fold_of, read_documents
+from paddock.llm.documents import bounded_sample, fold_of, read_documents
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]{1,40}")
@@ -94,11 +94,7 @@ def learn_languages(
     sequences are kept, so the model's size does not depend on the table's.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= documents_per_language).select("doc_id").distinct()
-    )
+    chosen = bounded_sample(usable, "lang", documents_per_language)
     counts = (
         usable.join(chosen, "doc_id", "left_semi").select("lang", "text")
         .mapInArrow(_count_sequences, "lang string, kind string, item string, n bigint")
