@@ -1,14 +1,15 @@
 """Language identification that labels the spans of mixed-language text.
 
-Each word gets a score per language from its letter sequences.  The word's
-script decides which languages compete for it.  Viterbi decoding then finds the
-best labelling of all words, at a fixed price for each change of language.
+Each letter gets a score per language from itself and its two neighbours; a
+word's score is the sum over its letters.  The word's script decides which
+languages compete for it.  Viterbi decoding then finds the best labelling of
+all words, at a fixed price for each change of language.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
+import functools
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from paddock.llm.documents import bounded_sample, fold_of, read_documents
 
 UNDETERMINED = "und"
-WORD = re.compile(r"[^\W\d_]{1,40}")
+BUCKETS = 1 << 16  # of letter triples
 
 # First code points of the ranges in which letters of one script lie.
 SCRIPT_STARTS = {
@@ -30,92 +31,87 @@ SCRIPT_STARTS = {
     0x1F00: "greek", 0x2000: "other", 0x3040: "kana", 0x3100: "han", 0xAC00: "hangul",
     0xD7B0: "other", 0xF900: "han", 0xFB00: "other", 0x20000: "han",
 }
-_STARTS = np.array(list(SCRIPT_STARTS))
-_SCRIPTS = list(SCRIPT_STARTS.values())
+_STARTS = np.array(list(SCRIPT_STARTS), np.uint32)
+SCRIPTS = sorted(set(SCRIPT_STARTS.values()))
+_SCRIPT_OF_RANGE = np.array([SCRIPTS.index(script) for script in SCRIPT_STARTS.values()])
 
 RESULT = "struct<lang:string,score:double,spans:array<struct<lang:string,start:int,end:int>>>"
 _SPANS = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 _RESULT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", _SPANS)])
 
 
-def script_of(word: str) -> str:
-    """Script of a word's first letter."""
-    return _SCRIPTS[int(np.searchsorted(_STARTS, ord(word[0]), "right")) - 1]
+@functools.cache
+def _is_letter() -> np.ndarray:
+    return np.array([chr(code).isalpha() for code in range(sys.maxunicode + 1)])
 
 
-def letter_sequences(word: str) -> list[str]:
-    """Runs of three characters of a word between blanks, and the whole word."""
-    padded = f" {word} "
-    return [padded[i : i + 3] for i in range(len(padded) - 2)] + [padded]
+def read_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words (runs of letters) of a text: triple bucket of each letter, first letter of each word, its script."""
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le"), np.uint32)
+    letter = _is_letter()[codes]
+    padded = np.zeros(len(codes) + 2, np.uint32)
+    padded[1:-1] = np.where(letter, codes, 0)
+    mixed = padded[:-2] * np.uint32(0x9E3779B1) ^ padded[1:-1] * np.uint32(0x85EBCA6B) ^ padded[2:] * np.uint32(0xC2B2AE35)
+    mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+    first = letter & (padded[:-2] == 0)
+    scripts = _SCRIPT_OF_RANGE[np.searchsorted(_STARTS, codes[first], "right") - 1]
+    return (mixed >> np.uint32(16))[letter], np.flatnonzero(first[letter]), scripts
 
 
 @dataclass
 class LanguageModel:
-    """Log-probabilities of letter sequences per language, and the scripts each language is written in."""
+    """Log-probabilities of letter triples per language, and the scripts each language is written in."""
 
     languages: list[str]
-    sequences: dict[str, np.ndarray]
-    unseen: np.ndarray
-    scripts: dict[str, np.ndarray]
+    triples: np.ndarray  # BUCKETS by languages
+    written_in: np.ndarray  # scripts by languages
     switch_penalty: float = 12.0
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Score of a word per language; a language not written in the word's script scores far lower."""
-        parts = [self.sequences.get(s, self.unseen) for s in letter_sequences(word)]
-        scores = np.sum(parts, axis=0) / 2  # neighbouring runs overlap
-        allowed = self.scripts.get(script_of(word))
-        return scores if allowed is None else np.where(allowed, scores, scores.min() - 2 * self.switch_penalty)
+    def word_scores(self, text: str | None) -> np.ndarray:
+        """Words-by-languages table; a language not written in a word's script scores far lower."""
+        buckets, first, scripts = read_words(text)
+        if not len(first):
+            return np.empty((0, len(self.languages)), np.float32)
+        scores = np.add.reduceat(self.triples[buckets], first, axis=0) / 2  # neighbouring triples overlap
+        return np.where(self.written_in[scripts], scores, scores.min(1, keepdims=True) - 2 * self.switch_penalty)
 
 
-def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
+        counts: dict[str, np.ndarray] = {}
         for lang, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            words = Counter(WORD.findall(text.lower()))
-            for word, n in words.items():
-                counts[lang, "script"][script_of(word)] += n
-                for sequence in letter_sequences(word):
-                    counts[lang, "sequence"][sequence] += n
-        rows = [(lang, kind, item, n) for (lang, kind), items in counts.items() for item, n in items.items()]
-        columns = list(zip(*rows, strict=True)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, pa.string()) for c in columns[:3]), pa.array(columns[3], pa.int64())],
-            ["lang", "kind", "item", "n"],
-        )
-
-
-def learn_languages(
-    labelled: DataFrame, documents_per_language: int = 4000, max_sequences: int = 300_000
-) -> LanguageModel:
+            buckets, _, scripts = read_words(text)
+            mine = counts.setdefault(lang, np.zeros(BUCKETS + len(SCRIPTS), np.int64))
+            mine += np.bincount(np.concatenate([buckets, scripts + BUCKETS]), minlength=len(mine))
+        for lang, mine in counts.items():
+            seen = np.flatnonzero(mine)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(seen), pa.string()), pa.array(seen), pa.array(mine[seen])], ["lang", "item", "n"]
+            )
+
+
+def learn_languages(labelled: DataFrame, documents_per_language: int = 4000) -> LanguageModel:
     """Fit a model on (doc_id, text, lang) rows.
 
     At most documents_per_language rows of each language are read, taken in the
-    order of a hash of their ids, and the max_sequences most frequent letter
-    sequences are kept, so the model's size does not depend on the table's.
+    order of a hash of their ids.  Letter triples share a fixed number of
+    buckets, so the model's size depends only on the number of languages.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    chosen = bounded_sample(usable, "lang", documents_per_language)
+    chosen = F.broadcast(bounded_sample(usable, "lang", documents_per_language))  # ids, that many per language
     counts = (
         usable.join(chosen, "doc_id", "left_semi").select("lang", "text")
-        .mapInArrow(_count_sequences, "lang string, kind string, item string, n bigint")
-        .groupBy("kind", "item", "lang").agg(F.sum("n").alias("n"))
+        .mapInArrow(_count_triples, "lang string, item bigint, n bigint")
+        .groupBy("lang", "item").agg(F.sum("n").alias("n")).toArrow()
     )
-    rows = counts.orderBy(F.desc(F.col("kind") == "script"), F.desc("n"), "item", "lang").limit(max_sequences).collect()
-    languages = sorted({row.lang for row in rows})
+    languages = sorted(set(counts["lang"].to_pylist()))
+    table = np.zeros((BUCKETS + len(SCRIPTS), len(languages)))
     place = {lang: i for i, lang in enumerate(languages)}
-    tables: dict[str, dict[str, np.ndarray]] = {"script": {}, "sequence": {}}
-    for row in rows:
-        tables[row.kind].setdefault(row.item, np.zeros(len(languages)))[place[row.lang]] = row.n
-    sequences = tables["sequence"]
-    total = np.sum(list(sequences.values()), axis=0) if sequences else np.zeros(len(languages))
-    smoothed = lambda n: np.log((n + 0.5) / (total + 0.5 * (len(sequences) + 1)))
-    words = np.sum(list(tables["script"].values()), axis=0) if tables["script"] else total
-    return LanguageModel(
-        languages,
-        {sequence: smoothed(n) for sequence, n in sequences.items()},
-        smoothed(np.zeros(len(languages))),
-        {script: used for script, n in tables["script"].items() if (used := n >= 0.01 * words).any()},
-    )
+    table[counts["item"].to_numpy(), [place[lang] for lang in counts["lang"].to_pylist()]] = counts["n"].to_numpy()
+    triples, words = table[:BUCKETS] + 0.1, table[BUCKETS:]
+    written_in = words >= 0.01 * words.sum(0)
+    written_in[~written_in.any(1)] = True  # a script that no language uses excludes none
+    return LanguageModel(languages, np.log(triples / triples.sum(0)).astype(np.float32), written_in)
 
 
 def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -141,33 +137,13 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
     return labels
 
 
-class _WordTable(dict):
-    """Row number of each word met so far in a table of scores; forgets all words when full."""
-
-    def __init__(self, model: LanguageModel, size: int = 200_000):
-        self.model, self.scores = model, np.zeros((size, len(model.languages)), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        self.scores[row] = self.model.word_scores(word)
-        return row
-
-    def of(self, words: list[str]) -> np.ndarray:
-        room = len(self.scores) - len(self)
-        if len(words) > room:
-            self.clear()
-            room = len(self.scores)
-        parts = [self.scores[[self[w] for w in words[i : i + room]]] for i in range(0, min(len(words), room), room)]
-        return parts[0] if len(words) <= room else np.concatenate([*parts, self.of(words[room:])])
-
-
-def _label(text: str | None, model: LanguageModel, table: _WordTable) -> dict:
-    words = WORD.findall(text.lower()) if text else []
-    if not model.languages or not any(c.isalpha() for word in words for c in word):  # "²" is no letter
+def _label(text: str | None, model: LanguageModel) -> dict:
+    scores = model.word_scores(text)
+    if not scores.size:
         return {"lang": UNDETERMINED, "score": 0.0, "spans": []}
-    labels = best_labels(table.of(words), model.switch_penalty)
-    share = np.bincount(labels, minlength=len(model.languages)) / len(words)
-    cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(words)]
+    labels = best_labels(scores, model.switch_penalty)
+    share = np.bincount(labels, minlength=len(model.languages)) / len(labels)
+    cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
     return {
         "lang": model.languages[share.argmax()],
         "score": float(share.max()),
@@ -182,9 +158,8 @@ def label_languages(text: Column, model: LanguageModel) -> Column:
     """
 
     def label(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = _WordTable(model)
         for batch in texts:
-            yield pa.array([_label(t.as_py(), model, table) for t in batch], _RESULT)
+            yield pa.array([_label(t.as_py(), model) for t in batch], _RESULT)
 
     return F.arrow_udf(label, RESULT)(text)
 
