@@ -11,6 +11,7 @@ themselves, each scored without its own vote.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -37,8 +38,8 @@ def terms_of(word: str) -> tuple[str, ...]:
     return (word, f"{word[:STEM_LENGTH]}*") if len(word) > STEM_LENGTH else (word,)
 
 
-def term_counts(text: str | None) -> Counter:
-    """How often each term occurs in a text.
+def term_counts(text: str | None, wanted: set[str] | None = None) -> Counter:
+    """How often each term occurs in a text; of the plain terms only the wanted ones, if given.
 
     A term that occurs at least 2, 3, 5 or 8 times also counts as a term of its
     own ("stem* 5+"), because the cosine itself forgets how often a lone term occurs.
@@ -46,7 +47,8 @@ def term_counts(text: str | None) -> Counter:
     counts: Counter = Counter()
     for word, n in Counter(WORD.findall(text.lower()) if text else []).items():
         for term in terms_of(word):
-            counts[term] += n
+            if wanted is None or term in wanted:
+                counts[term] += n
     for term, n in list(counts.items()):
         for level in LEVELS:
             if n >= level:
@@ -54,9 +56,16 @@ def term_counts(text: str | None) -> Counter:
     return counts
 
 
-def count_terms(text: str | None, vocabulary: dict[str, int]) -> dict[int, int]:
-    """The term counts of a text that belong to the vocabulary, by term number."""
-    return {vocabulary[term]: n for term, n in term_counts(text).items() if term in vocabulary}
+class Vocabulary(dict):
+    """Number of each term that the index knows."""
+
+    def __init__(self, terms: list[str]):
+        super().__init__((term, i) for i, term in enumerate(terms))
+        self.plain = {term.split(" ")[0] for term in terms}
+
+    def count(self, text: str | None) -> dict[int, int]:
+        """How often each known term occurs in a text, by term number."""
+        return {self[term]: n for term, n in term_counts(text, self.plain).items() if term in self}
 
 
 @dataclass
@@ -124,7 +133,7 @@ class ExampleIndex:
 class ToxicityModel:
     """Labelled examples, their index and the calibration of votes."""
 
-    vocabulary: dict[str, int]
+    vocabulary: Vocabulary
     index: ExampleIndex
     doc_ids: np.ndarray
     toxic: np.ndarray
@@ -134,7 +143,7 @@ class ToxicityModel:
 
     def neighbours(self, text: str | None, leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Example numbers and cosines of a text's nearest examples."""
-        found, similarity = self.index.nearest(count_terms(text, self.vocabulary), self.k + (leave_out is not None))
+        found, similarity = self.index.nearest(self.vocabulary.count(text), self.k + (leave_out is not None))
         others = found != (-1 if leave_out is None else leave_out)
         return found[others][: self.k], similarity[others][: self.k]
 
@@ -178,7 +187,11 @@ def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def learn_toxicity(
-    labelled: DataFrame, examples_per_label: int = 8192, max_terms: int = 20_000, min_association: float = 40.0
+    labelled: DataFrame,
+    examples_per_label: int = 8192,
+    max_terms: int = 20_000,
+    min_association: float = 40.0,
+    min_odds_ratio: float = 4.0,
 ) -> ToxicityModel | None:
     """Fit a model on (doc_id, text, toxic) rows; None if they lack either label.
 
@@ -186,7 +199,9 @@ def learn_toxicity(
     of a hash of their ids; of examples with the same longest word one is kept,
     since near copies are no independent evidence.  The vocabulary is the terms whose chi-squared
     association with the label is at least min_association, strongest first and
-    at most max_terms.  Both limits bound what each task holds.
+    at most max_terms.  Both limits bound what each task holds.  Terms that
+    change the odds of a label by less than min_odds_ratio, such as common
+    words, are left out.
     """
     usable = labelled.where("text IS NOT NULL AND doc_id IS NOT NULL AND toxic IN (0, 1)")
     totals = {row.toxic: row["count"] for row in usable.groupBy("toxic").count().collect()}
@@ -205,15 +220,16 @@ def learn_toxicity(
     n, clean, toxic = sum(sizes.values()), sizes.get(0, 0), sizes.get(1, 0)
     held = F.col("a") + F.col("b")
     association = n * F.pow(F.col("b") * clean - F.col("a") * toxic, F.lit(2)) / (held * (n - held) * clean * toxic)
+    odds_ratio = (F.col("b") + 0.5) * (clean - F.col("a") + 0.5) / ((F.col("a") + 0.5) * (toxic - F.col("b") + 0.5))
     terms = (
-        counts.where((held >= 3) & (held < n)).withColumn("association", association)
+        counts.where((held < n) & (F.abs(F.log(odds_ratio)) >= math.log(min_odds_ratio))).withColumn("association", association)
         .where(F.col("association") >= min_association).orderBy(F.desc("association"), "term").limit(max_terms).collect()
     )
-    vocabulary = {row.term: i for i, row in enumerate(terms)}
+    vocabulary = Vocabulary([row.term for row in terms])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = [count_terms(text, vocabulary) for text in batch.column("text").to_pylist()]
+            counted = [vocabulary.count(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("toxic"), pa.array([list(c.items()) for c in counted], pa.map_(pa.int32(), pa.int32()))],
                 ["doc_id", "toxic", "counts"],
