@@ -196,12 +196,12 @@ def learn_toxicity(
     """Fit a model on (doc_id, text, toxic) rows; None if they lack either label.
 
     At most examples_per_label rows of each label are used, taken in the order
-    of a hash of their ids; of examples with the same longest word one is kept,
-    since near copies are no independent evidence.  The vocabulary is the terms whose chi-squared
-    association with the label is at least min_association, strongest first and
-    at most max_terms.  Both limits bound what each task holds.  Terms that
-    change the odds of a label by less than min_odds_ratio, such as common
-    words, are left out.
+    of a hash of their ids.  Of examples with the same three longest words one
+    is kept, since near copies are no independent evidence.  The vocabulary is
+    the terms whose chi-squared association with the label is at least
+    min_association, strongest first and at most max_terms.  These limits bound
+    what each task holds.  Terms that change the odds of a label by less than
+    min_odds_ratio, such as common words, are left out.
     """
     usable = labelled.where("text IS NOT NULL AND doc_id IS NOT NULL AND toxic IN (0, 1)")
     totals = {row.toxic: row["count"] for row in usable.groupBy("toxic").count().collect()}
@@ -209,7 +209,8 @@ def learn_toxicity(
         return None
     chosen = F.broadcast(bounded_sample(usable, "toxic", examples_per_label))  # 2 * examples_per_label ids
     examples = usable.join(chosen, "doc_id", "left_semi").select(F.col("toxic").cast("int"), "text", "doc_id")
-    longest = F.array_max(F.transform(F.split(F.lower("text"), r"\P{L}+"), lambda w: F.struct(F.length(w), w)))
+    words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
+    longest = F.slice(F.sort_array(F.transform(words, lambda w: F.struct(F.length(w), w)), asc=False), 1, 3)
     examples = examples.withColumn("longest", longest).dropDuplicates(["doc_id"]).dropDuplicates(["toxic", "longest"])
     examples = examples.drop("longest").checkpoint()
     sizes = {row.toxic: row["count"] for row in examples.groupBy("toxic").count().collect()}
