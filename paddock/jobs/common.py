@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock import loads as PL
 from paddock.plans import presentation as PR
 from paddock.plans import processed as P
+from paddock.session import scratch_folder
 from paddock.sources.drops import drop_table
 from paddock.sources.schemas import DATASETS
 
 
+def new_layers(spark: SparkSession) -> PL.Layers:
+    """Empty layers in a new folder below the shared checkpoint folder."""
+    suffix = uuid.uuid4().hex[:8]
+    return PL.Layers(scratch_folder(spark, "layers"), f"processed_{suffix}", f"presentation_{suffix}")
+
+
+def store(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Store rows as a table of new layers, partitioned as the pipeline expects, and return the stored rows."""
+    return PL.store_table(spark, new_layers(spark), table, rows)
+
+
 class RaceData:
     """Lazy access to the eight drop tables in ``tables_dir`` and their layers."""
 

@@ -1,24 +1,26 @@
 """Ingest jobs: one drop's rows into a processed table (the latest drop by default).
 
-Each returns the processed table as its ingest job leaves it: dimensions hold
-the drop's rows, upserted tables every key delivered up to the drop.
+Each stores the processed table as its ingest job leaves it and returns the
+stored rows: dimensions hold the drop's rows, upserted tables every key
+delivered up to the drop.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.jobs.common import RaceData
+from paddock.jobs.common import RaceData, store
 from paddock.plans import processed as P
 
 
 def _ingest(spark: SparkSession, tables_dir: str, dataset: str, file_date: str | None) -> DataFrame:
     # Without a date every drop counts: the state after the latest one.
-    return RaceData(spark, tables_dir).processed(dataset, file_date)
+    return store(spark, dataset, RaceData(spark, tables_dir).processed(dataset, file_date))
 
 
 def ingest_circuits(spark, tables_dir, file_date=None, data_source: str = "") -> DataFrame:
-    return P.circuits_state(RaceData(spark, tables_dir).raw("circuits"), file_date, data_source=data_source)
+    state = P.circuits_state(RaceData(spark, tables_dir).raw("circuits"), file_date, data_source=data_source)
+    return store(spark, "circuits", state)
 
 
 def ingest_races(spark, tables_dir, file_date=None) -> DataFrame:

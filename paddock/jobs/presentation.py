@@ -1,47 +1,67 @@
-"""Presentation jobs: race results, standings and scored finishes."""
+"""Presentation jobs: race results, standings and scored finishes, each stored by season."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.jobs.common import RaceData
+from paddock import loads as PL
+from paddock.jobs.common import RaceData, new_layers, store
 from paddock.plans import presentation as PR
+from paddock.sinks.tables import read_stored
+
+# What scoring reads of each drop, and the scoring itself.
+SCORING_JOBS = ("ingest_races", "ingest_constructors", "ingest_drivers", "ingest_results", "calculated_race_results")
 
 
 def race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored race results after every drop: one row per race and driver."""
-    return RaceData(spark, tables_dir).race_results()
+    return store(spark, "race_results", RaceData(spark, tables_dir).race_results())
 
 
 def driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season standings per driver after every drop."""
-    return PR.driver_standings(RaceData(spark, tables_dir).race_results())
+    return store(spark, "driver_standings", PR.driver_standings(RaceData(spark, tables_dir).race_results()))
 
 
 def constructor_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season standings per team after every drop."""
-    return PR.constructor_standings(RaceData(spark, tables_dir).race_results())
+    return store(spark, "constructor_standings", PR.constructor_standings(RaceData(spark, tables_dir).race_results()))
 
 
-def _refresh(spark: SparkSession, tables_dir: str, standings) -> DataFrame:
-    data = RaceData(spark, tables_dir)
+def _refresh(spark: SparkSession, tables_dir: str, table: str, standings) -> DataFrame:
+    data, layers = RaceData(spark, tables_dir), new_layers(spark)
     last = data.last_drop
-    previous = data.before(last)
-    stored = standings(data.race_results(previous)) if previous else None
-    return PR.refresh_standings(stored, data.race_results(last), last, standings)
+    if previous := data.before(last):
+        before = PL.store_table(spark, layers, "race_results", data.race_results(previous))
+        PL.store_table(spark, layers, table, standings(before))
+    PL.store_table(spark, layers, "race_results", data.race_results(last))
+    PL.refresh_standings_job(PL.Run(spark, layers, lambda *_: None, last), f"refresh_{table}", table, standings)
+    columns = standings(data.race_results(last)).columns
+    return read_stored(spark, layers.path(table)).select(*columns)
 
 
 def refresh_driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Driver standings stored before the latest drop, with the seasons that
-    drop touched recomputed from all their rows."""
-    return _refresh(spark, tables_dir, PR.driver_standings)
+    """Stored driver standings after the latest drop replaced the seasons it touched."""
+    return _refresh(spark, tables_dir, "driver_standings", PR.driver_standings)
 
 
 def refresh_constructor_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Team standings stored before the latest drop, touched seasons recomputed."""
-    return _refresh(spark, tables_dir, PR.constructor_standings)
+    """Stored team standings after the latest drop replaced the seasons it touched."""
+    return _refresh(spark, tables_dir, "constructor_standings", PR.constructor_standings)
+
+
+def scored_layers(spark: SparkSession, tables_dir: str) -> PL.Layers:
+    """Layers in which every drop, in order, has been merged into the scored finishes."""
+    data, layers = RaceData(spark, tables_dir), new_layers(spark)
+    source = PL.tables_source({name: data.raw(name) for name in PL.DATASETS})
+    for file_date in data.drops:
+        run = PL.Run(spark, layers, source, file_date)
+        for job in SCORING_JOBS:
+            PL.run_job(run, job)
+    return layers
 
 
 def calculated_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-ten finishes scored 11 minus position, with audit stamps."""
-    return RaceData(spark, tables_dir).calculated()
+    """Top-ten finishes scored 11 minus position, as the merges of all drops left them."""
+    layers = scored_layers(spark, tables_dir)
+    return read_stored(spark, layers.path("calculated_race_results")).select(*PR.CALCULATED_COLUMNS)

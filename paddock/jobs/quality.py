@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.jobs.common import RaceData
+from paddock.jobs.presentation import scored_layers
 from paddock.plans import laps as L
 from paddock.plans import quality as Q
 from paddock.sources.schemas import DATASETS
@@ -20,8 +21,9 @@ def results_per_race_inventory(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    data = RaceData(spark, tables_dir)
-    return Q.reconcile_counts(data.scored(), data.calculated())
+    """Finishes that qualify for a score against the rows that the merges of all drops have stored."""
+    stored = spark.read.parquet(scored_layers(spark, tables_dir).path("calculated_race_results"))
+    return Q.reconcile_counts(RaceData(spark, tables_dir).scored(), stored)
 
 
 def describe_circuits(spark: SparkSession, tables_dir: str) -> DataFrame:

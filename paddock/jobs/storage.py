@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import loads as PL
-from paddock.jobs.common import RaceData
+from paddock.jobs.common import RaceData, new_layers
 from paddock.plans import presentation as PR
 from paddock.plans import processed as P
 from paddock.plans.presentation import RACE_RESULTS_CTE
@@ -47,16 +47,12 @@ def bulk_states(data: RaceData, upto: str) -> dict[str, DataFrame]:
     return states
 
 
-def _layers(spark: SparkSession, suffix: str) -> PL.Layers:
-    return PL.Layers(scratch_folder(spark, "layers"), f"processed_{suffix}", f"presentation_{suffix}")
-
-
 def process_drop(spark: SparkSession, tables_dir: str, file_date: str | None = None) -> DataFrame:
     """Run the latest drop (or ``file_date``) through all jobs on top of the
     stored state of the drops before it (stored in bulk first)."""
     data = RaceData(spark, tables_dir)
     target = file_date or data.last_drop
-    layers = _layers(spark, uuid.uuid4().hex[:8])
+    layers = new_layers(spark)
     earlier = [d for d in data.drops if d < target]
     if earlier:
         PL.backfill(spark, layers, bulk_states(data, earlier[-1]), earlier)
@@ -68,7 +64,7 @@ def rebuild_all_drops(spark: SparkSession, tables_dir: str, one_by_one: bool = F
     """Reset fresh layers and replay every drop in date order: in one bulk
     pass by default, or drop by drop through all jobs."""
     data = RaceData(spark, tables_dir)
-    layers = _layers(spark, uuid.uuid4().hex[:8])
+    layers = new_layers(spark)
     source = PL.tables_source({name: data.raw(name) for name in PL.DATASETS})
     bulk = None if one_by_one else (lambda last: bulk_states(data, last))
     return PL.rebuild_all_drops(spark, layers, source, data.drops, bulk)

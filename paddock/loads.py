@@ -65,7 +65,7 @@ TABLES: dict[str, StoredTable] = {
         "presentation", ("race_year", "driver_name", "driver_nationality"), "race_year"
     ),
     "constructor_standings": StoredTable("presentation", ("race_year", "team"), "race_year"),
-    "calculated_race_results": StoredTable("presentation", ("driver_id", "race_id")),
+    "calculated_race_results": StoredTable("presentation", ("driver_id", "race_id"), "race_year"),
 }
 
 # Jobs of one drop in dependency order, with the table each one writes.
@@ -89,7 +89,7 @@ JOURNAL_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("file_date", T.StringType()),
         T.StructField("job", T.StringType()),
-        T.StructField("phase", T.StringType()),  # started, staged, done, drop_done
+        T.StructField("phase", T.StringType()),  # started, staged, done, repaired, drop_done, reset
         T.StructField("detail", T.StringType()),
         T.StructField("at", T.TimestampType()),
     ]
@@ -216,6 +216,12 @@ def upsert_stored(run: Run, job: str, table: str, source: DataFrame, newer_wins:
     S.empty_partitions(run.spark, target_path, part, [v for v in touched if v not in left])
 
 
+def store_table(spark: SparkSession, layers: Layers, table: str, rows: DataFrame) -> DataFrame:
+    """Store rows as the whole content of a table, partitioned as the pipeline expects, and read it back."""
+    _write(Run(spark, layers, lambda *_: None, ""), f"store_{table}", table, _with_bucket(layers, table, rows), whole=True)
+    return S.read_stored(spark, layers.path(table)).select(*rows.columns)
+
+
 # -------------------------------------------------------------------- jobs
 
 
@@ -264,31 +270,49 @@ def refresh_standings_job(run: Run, job: str, table: str, standings) -> None:
 
 
 def calculated_job(run: Run, job: str = "calculated_race_results") -> None:
-    """Audited merge of all qualifying finishes: matched keys take the new
-    position and points, new keys are inserted, keys that stopped qualifying
-    are removed."""
+    """Audited merge of the qualifying finishes that the drop delivered.
+
+    Matched keys take the new position and points and keep their names, new
+    keys are inserted, and delivered keys that no longer qualify are removed.
+    Finishes of earlier drops join in when they qualify only now, as when their
+    driver was missing before.  Only touched seasons are rewritten.
+    """
+    table, keys = "calculated_race_results", ["driver_id", "race_id"]
     inputs = [run.stored(t) for t in ("results", "drivers", "constructors", "races")]
     if any(d is None for d in inputs):
         return
-    results = inputs[0]
+    target, path = run.stored(table), run.layers.path(table)
     source = PR.scored_finishes(*inputs)
-    target = run.stored("calculated_race_results")
-    if target is None:
-        rows = source.select(
-            *PR.CALCULATED_COLUMNS[:8], run.loaded_at.alias("created_date"),
-            F.lit(None).cast("timestamp").alias("updated_date"),
+    delivered = inputs[0].filter(F.col("file_date") == run.file_date).select(*keys)
+    if target is not None:
+        source = source.join(delivered, keys, "left_semi").unionByName(
+            source.join(target.select(*keys).unionByName(delivered), keys, "left_anti")
         )
+    source, staged = run.staged_input(source)
+    if target is None:
+        _write(run, job, table, source.select(
+            *PR.CALCULATED_COLUMNS[:8], run.loaded_at.alias("created_date"), F.lit(None).cast("timestamp").alias("updated_date")
+        ))
     else:
-        gone = results.select("driver_id", "race_id").join(source.select("driver_id", "race_id"),
-                                                          ["driver_id", "race_id"], "left_anti")
-        rows = audited_merge(
-            target, source, ["driver_id", "race_id"],
+        stored_seasons = S.partition_values(target.join(delivered, keys, "left_semi"), "race_year")
+        touched = sorted(set(stored_seasons) | set(S.partition_values(source, "race_year")))
+        merged = audited_merge(
+            target.filter(F.col("race_year").isin(touched)), source, keys,
             update_columns=["position", "points", "calculated_points"],
             insert_columns=PR.CALCULATED_COLUMNS[:8],
             stamp=run.loaded_at, created_column="created_date", updated_column="updated_date",
-            delete_unmatched_source_keys=gone,
+            delete_unmatched_source_keys=delivered.join(source.select(*keys), keys, "left_anti"),
         )
-    _write(run, job, "calculated_race_results", rows, whole=True)
+        if touched:
+            left: list = []
+
+            def record(staging: str) -> None:
+                run.log(job, "staged", staging)
+                left.extend(S.partition_values(run.spark.read.parquet(staging), "race_year"))
+
+            S.overwrite_staged(run.spark, merged, path, ["race_year"], on_staged=record)
+            S.empty_partitions(run.spark, path, "race_year", [year for year in touched if year not in left])
+    S.remove_own_folder(run.spark, staged)
 
 
 def run_job(run: Run, job: str) -> None:
@@ -344,6 +368,7 @@ def process_drop(
     written by earlier jobs stay valid.  Returns one row per job with the row
     count of the table it writes.
     """
+    repair_staged_writes(spark, layers)
     run = Run(spark, layers, source, file_date, loaded_at)
     run.log("*", "started")
     for job, _table in JOBS:
@@ -360,8 +385,10 @@ def reset_layers(spark: SparkSession, layers: Layers) -> None:
     """Drop the processed and presentation databases and recreate them empty.
 
     The caller gives a fresh root for the rebuilt layers; files of an earlier
-    root are left for their owner to remove.
+    root are left for their owner to remove.  The journal records the reset, so
+    drops stored before it no longer count as done.
     """
+    Run(spark, layers, lambda *_: None, "").log("*", "reset")
     for layer in ("processed", "presentation"):
         S.drop_database(spark, layers.database(layer))
         S.create_database(spark, layers.database(layer), f"{layers.root.rstrip('/')}/{layer}")
@@ -400,44 +427,60 @@ def journal(spark: SparkSession, layers: Layers) -> DataFrame | None:
 
 
 def completed_drops(spark: SparkSession, layers: Layers) -> set[str]:
+    """Drops recorded as done since the layers were last reset."""
     log = journal(spark, layers)
     if log is None:
         return set()
-    return {r.file_date for r in log.filter(F.col("phase") == "drop_done").select("file_date").distinct().collect()}
+    entries = log.filter(F.col("phase").isin("drop_done", "reset")).orderBy("at").collect()
+    done: set[str] = set()
+    for entry in entries:
+        if entry.phase == "reset":
+            done.clear()
+        else:
+            done.add(entry.file_date)
+    return done
+
 
+def repair_staged_writes(spark: SparkSession, layers: Layers) -> None:
+    """Publish again what an interrupted run had staged but not finished.
 
-def repair_staged_writes(spark: SparkSession, layers: Layers, file_date: str) -> None:
-    """Re-publish writes of an interrupted drop that were staged but not marked
-    done, so no table is left half-replaced."""
+    The stop may have come after the old partitions were gone and before the
+    new ones arrived.  Every run repairs before it reads any table, whichever
+    drop or stream batch was interrupted, and records the repair, so that an
+    old staged copy never replaces newer rows later on.
+    """
     log = journal(spark, layers)
     if log is None:
         return
-    entries = log.filter(F.col("file_date") == file_date).orderBy("at").collect()
-    done = {(e.run_id, e.job) for e in entries if e.phase == "done"}
+    entries = log.filter(F.col("phase").isin("staged", "done", "repaired", "reset")).orderBy("at").collect()
+    open_writes: dict[str, tuple] = {}
     for e in entries:
-        if e.phase != "staged" or (e.run_id, e.job) in done:
-            continue
-        staging = e.detail
-        if not S.path_exists(spark, f"{staging}/_SUCCESS"):
-            continue  # never fully staged: the target was not touched
-        table = dict(JOBS)[e.job]
-        spec = TABLES[table]
-        parts = [spec.partition] if spec.partition else []
-        whole = not parts or table == "calculated_race_results"
-        S.publish_staged(spark, staging, layers.path(table), parts, whole=whole)
+        if e.phase == "staged":
+            open_writes[e.detail] = (e.run_id, e.file_date, e.job)
+        elif e.phase == "reset":
+            open_writes.clear()
+        else:
+            finished = {path for path, (run_id, _, job) in open_writes.items() if (run_id, job) == (e.run_id, e.job)}
+            open_writes = {path: write for path, write in open_writes.items() if path not in finished}
+    for staging, (run_id, file_date, job) in open_writes.items():
+        if S.path_exists(spark, f"{staging}/_SUCCESS"):  # else never fully staged: the target was not touched
+            table = staging.rstrip("/").rsplit("/", 1)[1].split("__staging_")[0]
+            spec = TABLES[table]
+            whole = spec.partition is None or job == "backfill"
+            S.publish_staged(spark, staging, layers.path(table), [spec.partition] if spec.partition else [], whole=whole)
+        Run(spark, layers, lambda *_: None, file_date, run_id=run_id).log(job, "repaired")
 
 
 def resume(spark: SparkSession, layers: Layers, source: DropSource, drops: list[str], target: str) -> DataFrame:
     """Finish every drop up to ``target`` that is not recorded as done.
 
-    The interrupted drop (if any) is repaired from its staged writes and then
-    redone from its first job; the remaining drops follow in order.
+    The interrupted drop (if any) is redone from its first job, which repairs
+    its staged writes first; the remaining drops follow in order.
     """
     done = completed_drops(spark, layers)
     for file_date in sorted(d for d in drops if d <= target):
         if file_date in done:
             continue
-        repair_staged_writes(spark, layers, file_date)
         process_drop(spark, layers, source, file_date)
     return spark.createDataFrame(table_counts(spark, layers), "table_name string, row_count bigint")
 
@@ -478,6 +521,7 @@ def backfill(spark: SparkSession, layers: Layers, states: dict[str, DataFrame],
     """Store bulk-computed table states as the result of ``drops`` and record
     those drops as done, so the incremental pipeline continues from them."""
     run = Run(spark, layers, lambda *_: None, drops[-1] if drops else "")
+    repair_staged_writes(spark, layers)
     for table, df in states.items():
         _write(run, "backfill", table, _with_bucket(layers, table, df), whole=True)
     # Standings come from the race results just stored, not from a recomputation.
@@ -485,6 +529,7 @@ def backfill(spark: SparkSession, layers: Layers, states: dict[str, DataFrame],
     if race_results is not None:
         _write(run, "backfill", "driver_standings", PR.driver_standings(race_results), whole=True)
         _write(run, "backfill", "constructor_standings", PR.constructor_standings(race_results), whole=True)
+    run.log("backfill", "done")
     for file_date in drops:
         Run(spark, layers, lambda *_: None, file_date, run_id=run.run_id).log("*", "drop_done", "backfill")
     register_tables(spark, layers)

@@ -51,17 +51,3 @@ def small_side(df: DataFrame, limit: int | None = None) -> DataFrame:
         return F.broadcast(df)
     return df
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """A derived side (an aggregate, a short list) joined back to a large table.
-
-    Its size cannot be told from its inputs, so it is materialised once into
-    the shared checkpoint folder (cutting its lineage), counted, and broadcast
-    only if it holds at most ``max_rows`` rows; a larger side is returned as
-    is, for Spark's shuffle joins.
-    """
-    from paddock.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    return F.broadcast(saved) if saved.count() <= max_rows else saved

@@ -2,16 +2,14 @@
 
 Lap times are the largest table and one driver may hold a large share of its
 rows, so nothing here partitions by driver alone: aggregations group by race
-and driver (or race), with map-side partial aggregation, and per-race extremes
-are found by aggregating first and joining the small per-race result back.
+and driver (or race), with map-side partial aggregation where possible.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.joins import bounded_broadcast
 from paddock.plans.processed import (
     PROCESSED_LAP_TIMES_CTE,
     PROCESSED_PIT_STOPS_CTE,
@@ -32,13 +30,11 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
 def fastest_laps(lap_times: DataFrame) -> DataFrame:
     """Every (driver, lap) that set its race's minimum lap time; ties all appear.
 
-    The minimum per race is a partial aggregation (one row per race); it is
-    materialised, counted and broadcast when small, so the lap rows are
-    filtered where they lie instead of being shuffled again by race - no task
-    ever holds a whole race.
+    One window per race suffices: a race has a bounded number of laps, however
+    many races there are.
     """
-    best = lap_times.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
-    return lap_times.join(bounded_broadcast(best), ["race_id", "milliseconds"]).select(
+    best = F.min("milliseconds").over(Window.partitionBy("race_id"))
+    return lap_times.withColumn("_best", best).filter("milliseconds = _best").select(
         "race_id", "driver_id", "lap", "milliseconds", "time"
     )
 
@@ -56,33 +52,20 @@ def approx_median_lap(lap_times: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_distinct_drivers(results: DataFrame, races: DataFrame, small: int = 128) -> DataFrame:
-    """Result rows and an estimate of distinct drivers per season.
+def approx_distinct_drivers(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Result rows and distinct drivers per season.
 
-    The estimate is a HyperLogLog++ sketch (relative error about 1%).  Small
-    counts are where a sketch's collisions show, so for seasons whose estimate
-    is below ``small`` an exact count from bucketed bitmaps replaces it; both
-    are fixed-size, mergeable aggregation buffers computed in the same pass.
+    Drivers are counted in bitmaps of driver ids: fixed-size buffers that merge
+    across tasks, so no task gathers a season's rows.  The count has no error.
     """
     rows = results.select("race_id", "driver_id").join(races.select("race_id", "race_year"), "race_id")
     buckets = rows.groupBy("race_year", F.bitmap_bucket_number("driver_id").alias("_bucket")).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.bitmap_construct_agg(
-            F.when(F.col("driver_id").isNotNull(), F.bitmap_bit_position("driver_id"))
-        ).alias("_bits"),
-        F.hll_sketch_agg("driver_id").alias("_sketch"),
+        F.bitmap_construct_agg(F.when(F.col("driver_id").isNotNull(), F.bitmap_bit_position("driver_id"))).alias("_bits"),
     )
-    per_season = buckets.groupBy("race_year").agg(
+    return buckets.groupBy("race_year").agg(
         F.sum("_rows").cast("bigint").alias("result_rows"),
-        F.sum(F.bitmap_count("_bits")).cast("bigint").alias("_exact"),
-        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("_estimate"),
-    )
-    return per_season.select(
-        "race_year",
-        "result_rows",
-        F.when(F.col("_estimate") < small, F.col("_exact")).otherwise(F.col("_estimate")).cast("bigint").alias(
-            "approx_drivers"
-        ),
+        F.sum(F.bitmap_count("_bits")).cast("bigint").alias("approx_drivers"),
     )
 
 

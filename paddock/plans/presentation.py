@@ -7,11 +7,11 @@ result, and a result whose dimension rows are missing in its drop drops out
 (leaving any earlier row for its key in place).
 
 ``race_results_state`` computes the stored table after a run of drops in one
-plan: every drop's results are joined to the dimension versions current at
-that drop (an equi-join on id plus a per-drop version map), and the latest
-surviving candidate per key wins.  The per-drop dimension versions are small
-(dimensions do not grow with the data); each
-side is broadcast only when its input files fit under the broadcast threshold
+plan: every drop's results are joined to the dimension rows valid at that drop
+(by id, within the range of drops for which a row is current), and the latest
+surviving candidate per key wins.  These ranges come from the dimension alone,
+so its side stays small however many results there are; it is broadcast only
+when its input files fit under the broadcast threshold
 (``operators.joins.small_side``), else Spark's sort-merge join applies.
 """
 
@@ -86,45 +86,25 @@ def denormalise(
     )
 
 
-def current_dimension_drops(fact_drops: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """For every fact drop, the dimension drop current at it, per dimension.
+def _dimension_versions(raw: DataFrame, dataset: str) -> DataFrame:
+    """Processed dimension rows with the drops from (_from) and before (_until) which they are current.
 
-    The current drop of a dimension is its latest drop at or before the fact
-    drop.  All drop dates are listed once in date order and each dimension's
-    last drop is carried forward - an as-of lookup by one window over the
-    calendar of drops (a handful of rows), forming no pairs of drops.
-    Columns: ``file_date`` and ``<dimension>_drop`` for each dimension.
+    A snapshot stays current until the dimension's next one.  Only the list of
+    its drop dates, a handful of rows, is put in order.
     """
-    names = list(dimensions)
-    parts = [
-        fact_drops.select(
-            F.col("file_date").alias("_date"), F.lit(1).alias("_fact"),
-            *[F.lit(None).cast("string").alias(f"{n}_drop") for n in names],
-        )
-    ]
-    for name, raw in dimensions.items():
-        parts.append(
-            raw.select(F.col("file_date").alias("_date")).distinct().select(
-                "_date", F.lit(0).alias("_fact"),
-                *[(F.col("_date") if n == name else F.lit(None).cast("string")).alias(f"{n}_drop") for n in names],
-            )
-        )
-    calendar = parts[0]
-    for part in parts[1:]:
-        calendar = calendar.unionByName(part)
-    ordered = Window.orderBy("_date", "_fact").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = calendar.select(
-        "_date", "_fact", *[F.last(f"{n}_drop", ignorenulls=True).over(ordered).alias(f"{n}_drop") for n in names]
-    )
-    return carried.filter(F.col("_fact") == 1).select(F.col("_date").alias("file_date"), *[f"{n}_drop" for n in names])
+    dates = raw.select("file_date").distinct()
+    ranges = dates.withColumn("_until", F.lead("file_date").over(Window.orderBy("file_date")))
+    shaped = P.shape(dataset, P.drop_rows_all_drops(raw, dataset)).drop("ingestion_date")
+    return shaped.join(F.broadcast(ranges), "file_date").withColumnRenamed("file_date", "_from")  # one row per drop
 
 
-def _dimension_versions(raw: DataFrame, dataset: str, current: DataFrame) -> DataFrame:
-    """Processed dimension rows tagged with every fact drop they are current for."""
-    rows = P.drop_rows_all_drops(raw, dataset)
-    shaped = P.shape(dataset, rows).drop("ingestion_date").withColumnRenamed("file_date", f"{dataset}_drop")
-    mapping = current.select("file_date", f"{dataset}_drop").filter(F.col(f"{dataset}_drop").isNotNull())
-    return shaped.join(mapping, f"{dataset}_drop").drop(f"{dataset}_drop")
+def _current(facts: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Join each fact to the version of its key that is current at the fact's drop."""
+    v = small_side(versions).alias("v")
+    at = F.col("f.file_date")
+    valid = (F.col("v._from") <= at) & (F.col("v._until").isNull() | (at < F.col("v._until")))
+    joined = facts.alias("f").join(v, (F.col(f"f.{key}") == F.col(f"v.{key}")) & valid)
+    return joined.select("f.*", *[F.col(f"v.{c}") for c in versions.columns if c not in (key, "_from", "_until")])
 
 
 def race_results_state(
@@ -141,46 +121,29 @@ def race_results_state(
     races_raw = up_to(races_raw, upto)
     # Each drop's own results: lowest result id per race and driver in the drop.
     per_drop = P.shape_results(P.results_per_drop(results_raw)).drop("ingestion_date")
-    fact_drops = results_raw.select("file_date").distinct()
 
-    # Races as stored after each drop: the latest version at or before it.
-    race_versions = P.shape_races(P.drop_rows_all_drops(races_raw, "races")).select(
-        "race_id", "race_year", "name", "race_timestamp", "circuit_id", F.col("file_date").alias("_race_drop")
+    # A race is current until it is delivered again.
+    races = P.shape_races(P.drop_rows_all_drops(races_raw, "races")).select(
+        "race_id", "race_year", F.col("name").alias("race_name"), F.col("race_timestamp").alias("race_date"),
+        F.col("circuit_id").alias("_circuit_id"), F.col("file_date").alias("_from"),
     )
-    with_race = per_drop.join(small_side(race_versions), "race_id").filter(F.col("_race_drop") <= F.col("file_date"))
-    with_race = latest_per_key(
-        with_race, ["race_id", "driver_id", "file_date"], [F.col("_race_drop").desc()]
-    ).drop("_race_drop")
-
-    dims = {
-        "circuits": up_to(circuits_raw, upto),
-        "drivers": up_to(drivers_raw, upto),
-        "constructors": up_to(constructors_raw, upto),
-    }
-    current = current_dimension_drops(fact_drops, dims)
-    circuits = _dimension_versions(dims["circuits"], "circuits", current)
-    drivers = _dimension_versions(dims["drivers"], "drivers", current)
-    constructors = _dimension_versions(dims["constructors"], "constructors", current)
-
-    r = with_race.select(
-        "race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
-        F.col("time").alias("race_time"), "points", "position", "file_date",
-        "race_year", F.col("name").alias("race_name"), F.col("race_timestamp").alias("race_date"),
-        F.col("circuit_id").alias("_circuit_id"),
+    races = races.withColumn("_until", F.lead("_from").over(Window.partitionBy("race_id").orderBy("_from")))
+    circuits = _dimension_versions(up_to(circuits_raw, upto), "circuits").select(
+        F.col("circuit_id").alias("_circuit_id"), F.col("location").alias("circuit_location"), "_from", "_until"
     )
-    ci = circuits.select(
-        F.col("circuit_id").alias("_circuit_id"), "file_date", F.col("location").alias("circuit_location")
+    drivers = _dimension_versions(up_to(drivers_raw, upto), "drivers").select(
+        "driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
+        F.col("nationality").alias("driver_nationality"), "_from", "_until",
     )
-    dr = drivers.select(
-        "driver_id", "file_date", F.col("name").alias("driver_name"),
-        F.col("number").alias("driver_number"), F.col("nationality").alias("driver_nationality"),
+    constructors = _dimension_versions(up_to(constructors_raw, upto), "constructors").select(
+        "constructor_id", F.col("name").alias("team"), "_from", "_until"
     )
-    co = constructors.select("constructor_id", "file_date", F.col("name").alias("team"))
-    candidates = (
-        r.join(small_side(ci), ["_circuit_id", "file_date"])
-        .join(small_side(dr), ["driver_id", "file_date"])
-        .join(small_side(co), ["constructor_id", "file_date"])
+    candidates = per_drop.select(
+        "race_id", "driver_id", "constructor_id", "grid", "fastest_lap", F.col("time").alias("race_time"),
+        "points", "position", "file_date",
     )
+    for versions, key in ((races, "race_id"), (circuits, "_circuit_id"), (drivers, "driver_id"), (constructors, "constructor_id")):
+        candidates = _current(candidates, versions, key)
     latest = latest_per_key(candidates, ["race_id", "driver_id"], [F.col("file_date").desc()])
     return latest.select(
         *[c for c in RACE_RESULTS_COLUMNS if c != "created_date"],

@@ -219,6 +219,19 @@ def empty_partitions(spark: SparkSession, path: str, partition_col: str, values:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def update_stored(spark: SparkSession, path: str, cond, assignments, partition_col: str) -> None:
+    """Assign new values to the rows of a stored table that match ``cond``.
+
+    Only partitions holding a matching row are rewritten (staged).
+    """
+    from paddock.operators.changes import update_where
+
+    table = spark.read.parquet(path)
+    hit = partition_values(table.filter(F.coalesce(cond, F.lit(False))), partition_col)
+    if hit:
+        overwrite_staged(spark, update_where(table.filter(F.col(partition_col).isin(hit)), cond, assignments), path, [partition_col])
+
+
 def delete_stored(spark: SparkSession, path: str, cond, partition_col: str) -> None:
     """Delete rows matching ``cond`` from a stored partitioned table.
 

@@ -10,14 +10,17 @@ from paddock.sources.schemas import DATASETS
 
 
 def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
-    """Every field a string in ``_c0 .. _cN``; a header line is an ordinary row."""
-    return spark.read.csv(path)
+    """Every field a string in ``_c0 .. _cN``; a header line is an ordinary row.
+
+    A doubled quote inside a quoted field stands for one quote.
+    """
+    return spark.read.csv(path, escape='"')
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Columns named by the header, types inferred from the values (one extra
     pass over the file; declared schemas avoid it in production)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.csv(path, header=True, inferSchema=True, escape='"')
 
 
 def read_json_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

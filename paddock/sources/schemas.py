@@ -29,6 +29,7 @@ class DatasetSpec:
         return T._parse_datatype_string(self.ddl)  # type: ignore[attr-defined]
 
 
+# In the source's CSV files a quote inside a quoted field is doubled.
 CIRCUITS = DatasetSpec(
     "circuits",
     "circuits.csv",
@@ -36,7 +37,7 @@ CIRCUITS = DatasetSpec(
     "circuitId BIGINT, circuitRef STRING, name STRING, location STRING, country STRING, "
     "lat DOUBLE, lng DOUBLE, alt INT, url STRING",
     ("circuitId",),
-    {"header": "true"},
+    {"header": "true", "escape": '"'},
     dimension=True,
 )
 RACES = DatasetSpec(
@@ -46,7 +47,7 @@ RACES = DatasetSpec(
     "raceId BIGINT, year INT, round INT, circuitId BIGINT, name STRING, date DATE, "
     "time STRING, url STRING",
     ("raceId",),
-    {"header": "true"},
+    {"header": "true", "escape": '"'},
 )
 CONSTRUCTORS = DatasetSpec(
     "constructors",
@@ -90,6 +91,7 @@ LAP_TIMES = DatasetSpec(
     "csv",
     "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT",
     ("raceId", "driverId", "lap"),
+    {"escape": '"'},
 )
 QUALIFYING = DatasetSpec(
     "qualifying",
