@@ -90,7 +90,8 @@ class BenchmarkIndex:
     by_value: np.ndarray  # items sorted by block value, per block
     starts: np.ndarray
     shingles: dict[int, np.ndarray]  # sorted shingles of all items of a length
-    known: np.ndarray  # one flag for each value of a shingle's last 20 bits
+    known: np.ndarray  # all of them, sorted
+    maybe: np.ndarray  # one flag for each value of a shingle's last 20 bits
 
     @classmethod
     def build(cls, items: list[tuple[int, str | None]]) -> BenchmarkIndex:
@@ -104,12 +105,12 @@ class BenchmarkIndex:
         order = np.argsort(fingerprints, axis=0, kind="stable").T
         starts = [np.searchsorted(fingerprints[order[b], b], values) for b in range(BLOCKS)]
         lengths = np.array([len(words) for _, words in split], np.int64)
-        known = np.zeros(1 << 20, bool)
-        known[np.concatenate([np.empty(0, np.uint64), *hashes]) & np.uint64(0xFFFFF)] = True
+        known, maybe = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes])), np.zeros(1 << 20, bool)
+        maybe[known & np.uint64(0xFFFFF)] = True
         return cls(
             [item_id for item_id, _ in split], lengths, [_weights_by_shingle(h, w) for h, w in zip(hashes, weights, strict=True)],
             fingerprints, order, np.array(starts),
-            {n: np.unique(np.concatenate([hashes[i] for i in np.flatnonzero(lengths == n)])) for n in np.unique(lengths).tolist()}, known,
+            {n: np.unique(np.concatenate([hashes[i] for i in np.flatnonzero(lengths == n)])) for n in np.unique(lengths).tolist()}, known, maybe,
         )
 
     def near(self, fingerprint: np.ndarray) -> np.ndarray:
@@ -126,7 +127,7 @@ class BenchmarkIndex:
         """Items that a text contains, each with its most similar window (word numbers, end exclusive)."""
         words = text.encode().lower().split() if text else []
         hashes = shingle_hashes(words)
-        if not self.known[hashes & np.uint64(0xFFFFF)].any():
+        if not np.isin(hashes[self.maybe[hashes & np.uint64(0xFFFFF)]], self.known).any():
             return []
         weights, best = shingle_weights(words), {}
         total = np.concatenate([[0], np.cumsum(weights)])

@@ -138,7 +138,8 @@ def test_similar_lines_equal_a_comparison_of_all_pairs(spark):
         base = words(rng, 25)
         lines += [" ".join(base)] * 3 + [" ".join(w if rng.random() > 0.04 else "changed" for w in base) for _ in range(5)]
     rng.shuffle(lines)
-    shingles = [set(re.findall(line_duplicates.SHINGLES, line)) for line in lines]
+    pairs = [list(itertools.zip_longest(line.split(), line.split()[1:], fillvalue="")) for line in lines]
+    shingles = [{a if len(a) > 9 else f"{a} {b}".strip()[:9] for a, b in line} for line in pairs]
     links = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
     expected = {(i, low) for i, low in groups(range(len(lines)), links).items() if i != low}
     documents = table(spark, [(i, "Short.\n" + line, None) for i, line in enumerate(lines)])
