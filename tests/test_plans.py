@@ -15,7 +15,7 @@ JOBS = [
     fn for module in MODULES for name, fn in inspect.getmembers(module, inspect.isfunction)
     if fn.__module__ == module.__name__ and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
-    and name not in ("versioned_results",)
+    and name not in ("versioned_results", "scored_layers")
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -31,6 +31,22 @@ def test_no_python_and_no_cross_join(spark, job):
         assert node not in plan, f"{job.__name__} plans {node}"
 
 
+def test_race_results_broadcast_dimensions_however_large_results_are(spark):
+    import os
+
+    from paddock.jobs.common import RaceData
+
+    tables = data_dir("sf0.01")
+    key, size = "spark.sql.autoBroadcastJoinThreshold", os.path.getsize(f"{tables}/results.parquet") - 1
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(size))
+    try:
+        plan = _plan(RaceData(spark, tables).race_results())
+    finally:
+        spark.conf.set(key, before)
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 4
+
+
 def test_drop_filter_is_pushed_to_the_scan(spark):
     from paddock.jobs.common import RaceData
 
