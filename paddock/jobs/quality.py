@@ -55,3 +55,14 @@ def approx_lap_time_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = RaceData(spark, tables_dir)
     return L.approx_distinct_drivers(data.processed("results"), data.processed("races"))
+
+
+def lap_time_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average and spread of each driver's clean lap times per race."""
+    data = RaceData(spark, tables_dir)
+    return L.lap_time_consistency(*(data.processed(name) for name in ("lap_times", "pit_stops", "results", "constructors")))
+
+
+def race_gap_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's elapsed time and gap to the fastest, lap by lap."""
+    return L.race_gaps(RaceData(spark, tables_dir).processed("lap_times"))

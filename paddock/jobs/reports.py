@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.jobs.common import RaceData
 from paddock.plans import insights as I
 from paddock.plans import presentation as PR
+from paddock.plans import processed as P
 from paddock.plans import reports as R
 
 
@@ -96,3 +97,9 @@ def team_pit_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.team_pit_stops(
         data.processed("pit_stops"), data.processed("results"), data.processed("constructors"), data.processed("races")
     )
+
+
+def driver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One history of driver details from the full snapshots of all drops."""
+    raw = RaceData(spark, tables_dir).raw("drivers")
+    return I.driver_versions(P.shape("drivers", P.drop_rows_all_drops(raw, "drivers")))

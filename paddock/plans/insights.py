@@ -83,6 +83,30 @@ def team_pit_stops(pit_stops: DataFrame, results: DataFrame, constructors: DataF
     )
 
 
+DRIVER_DETAILS = ["driver_ref", "number", "code", "name", "dob", "nationality"]
+
+
+def driver_versions(snapshots: DataFrame) -> DataFrame:
+    """Which details of each driver were valid from when to when.
+
+    Takes processed driver rows of every drop.  A version lasts while
+    consecutive snapshots hold the driver with the same details; it ends with
+    the first snapshot that does not (valid_to, NULL if none).
+    """
+    calendar = snapshots.select("file_date").distinct()  # one row per drop
+    in_order = Window.orderBy("file_date")
+    calendar = calendar.select("file_date", F.row_number().over(in_order).alias("_n"), F.lead("file_date").over(in_order).alias("_next"))
+    rows = snapshots.select("driver_id", *DRIVER_DETAILS, "file_date").distinct().join(F.broadcast(calendar), "file_date")
+    details = F.struct(*DRIVER_DETAILS)
+    per_driver = Window.partitionBy("driver_id").orderBy("_n")
+    same = F.lag(details).over(per_driver).eqNullSafe(details) & (F.lag("_n").over(per_driver) == F.col("_n") - 1)
+    begun = rows.withColumn("_begins", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1))
+    runs = begun.withColumn("_run", F.sum("_begins").over(per_driver))
+    return runs.groupBy("driver_id", "_run", *DRIVER_DETAILS).agg(
+        F.min("file_date").alias("valid_from"), F.max_by("_next", "_n").alias("valid_to")
+    ).drop("_run")
+
+
 # ------------------------------------------------- expected-result SQL (DuckDB)
 
 SEASON_POINTS_PROGRESSION_SQL = "WITH " + RACE_RESULTS_CTE + ",\n" + PROCESSED_RACES_CTE + """
@@ -118,3 +142,15 @@ JOIN processed_results p ON p.race_id = c.race_id AND p.driver_id = c.driver_id
 JOIN processed_constructors k ON k.constructor_id = p.constructor_id
 JOIN processed_races r ON r.race_id = c.race_id
 GROUP BY r.race_year, k.name"""
+
+DRIVER_HISTORY_SQL = """WITH snapshot AS (SELECT file_date, row_number() OVER (ORDER BY file_date) AS n FROM (SELECT DISTINCT file_date FROM drivers)),
+row_ AS (
+  SELECT DISTINCT driverId AS driver_id, driverRef AS driver_ref, number, code,
+         name.forename || ' ' || name.surname AS name, dob, nationality, n
+  FROM drivers JOIN snapshot USING (file_date)
+),
+run AS (SELECT *, n - row_number() OVER (PARTITION BY driver_id, driver_ref, number, code, name, dob, nationality ORDER BY n) AS run_id FROM row_)
+SELECT r.driver_id, r.driver_ref, r.number, r.code, r.name, r.dob, r.nationality,
+       (SELECT file_date FROM snapshot WHERE n = min(r.n)) AS valid_from,
+       (SELECT file_date FROM snapshot WHERE n = max(r.n) + 1) AS valid_to
+FROM run r GROUP BY r.driver_id, r.driver_ref, r.number, r.code, r.name, r.dob, r.nationality, r.run_id"""

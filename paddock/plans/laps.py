@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.joins import small_side
 from paddock.plans.processed import (
+    PROCESSED_CONSTRUCTORS_CTE,
     PROCESSED_LAP_TIMES_CTE,
     PROCESSED_PIT_STOPS_CTE,
+    PROCESSED_RESULTS_CTE,
 )
 
 
@@ -39,6 +42,41 @@ def fastest_laps(lap_times: DataFrame) -> DataFrame:
     )
 
 
+def lap_time_consistency(
+    lap_times: DataFrame, pit_stops: DataFrame, results: DataFrame, constructors: DataFrame
+) -> DataFrame:
+    """Spread of each driver's lap times in a race, without laps with a pit stop.
+
+    One row per race and driver with a timed clean lap.  The team is NULL if the
+    driver's result or its constructor is missing.
+    """
+    stops = pit_stops.select("race_id", "driver_id", "lap").distinct()
+    clean = lap_times.filter("milliseconds IS NOT NULL").join(stops, ["race_id", "driver_id", "lap"], "left_anti")
+    paces = clean.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("clean_laps"),
+        F.avg("milliseconds").alias("average_ms"),
+        F.when(F.count(F.lit(1)) > 1, F.stddev_samp("milliseconds")).alias("spread_ms"),
+    )
+    teams = constructors.select("constructor_id", F.col("name").alias("team"))
+    entries = results.select("race_id", "driver_id", "constructor_id").join(small_side(teams), "constructor_id", "left")
+    return paces.join(entries, ["race_id", "driver_id"], "left").select(
+        "race_id", "driver_id", "team", "clean_laps", "average_ms", "spread_ms"
+    )
+
+
+def race_gaps(lap_times: DataFrame) -> DataFrame:
+    """Lap by lap, each driver's time since the start and gap to the fastest so far.
+
+    A driver's time is unknown from the first lap on that is missing or has no time.
+    """
+    so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timed = F.count_if((F.col("lap") >= 1) & F.col("milliseconds").isNotNull()).over(so_far)
+    elapsed = F.when(timed == F.col("lap"), F.sum("milliseconds").over(so_far))
+    rows = lap_times.withColumn("elapsed_ms", elapsed)
+    fastest = F.min("elapsed_ms").over(Window.partitionBy("race_id", "lap"))
+    return rows.select("race_id", "driver_id", "lap", "position", "elapsed_ms", (F.col("elapsed_ms") - fastest).alias("gap_ms"))
+
+
 def approx_median_lap(lap_times: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median lap time per race from mergeable quantile sketches.
 
@@ -79,3 +117,27 @@ FROM processed_pit_stops GROUP BY race_id, driver_id"""
 FASTEST_LAP_PER_RACE_SQL = "WITH " + PROCESSED_LAP_TIMES_CTE + """
 SELECT race_id, driver_id, lap, milliseconds, time FROM processed_lap_times
 QUALIFY milliseconds = min(milliseconds) OVER (PARTITION BY race_id)"""
+
+LAP_TIME_CONSISTENCY_SQL = "WITH " + ", ".join(
+    (PROCESSED_LAP_TIMES_CTE, PROCESSED_PIT_STOPS_CTE, PROCESSED_RESULTS_CTE, PROCESSED_CONSTRUCTORS_CTE)
+) + """,
+pace AS (
+  SELECT race_id, driver_id, count(*) AS clean_laps, avg(milliseconds) AS average_ms, stddev_samp(milliseconds) AS spread_ms
+  FROM processed_lap_times l
+  WHERE milliseconds IS NOT NULL AND NOT EXISTS (
+    FROM processed_pit_stops p WHERE p.race_id = l.race_id AND p.driver_id = l.driver_id AND p.lap = l.lap
+  )
+  GROUP BY ALL
+)
+SELECT race_id, driver_id, c.name AS team, clean_laps, average_ms, spread_ms
+FROM pace LEFT JOIN processed_results r USING (race_id, driver_id) LEFT JOIN processed_constructors c USING (constructor_id)"""
+
+RACE_GAP_TRACE_SQL = "WITH " + PROCESSED_LAP_TIMES_CTE + """,
+timed AS (
+  SELECT l.race_id, l.driver_id, l.lap, l.position,
+         CASE WHEN count(e.milliseconds) = l.lap THEN CAST(sum(e.milliseconds) AS BIGINT) END AS elapsed_ms
+  FROM processed_lap_times l JOIN processed_lap_times e
+    ON e.race_id = l.race_id AND e.driver_id = l.driver_id AND e.lap BETWEEN 1 AND l.lap
+  GROUP BY l.race_id, l.driver_id, l.lap, l.position
+)
+SELECT *, elapsed_ms - min(elapsed_ms) OVER (PARTITION BY race_id, lap) AS gap_ms FROM timed"""

@@ -61,13 +61,24 @@ def leaderboard(scored: DataFrame, by: str, min_finishes: int, rank_name: str) -
 
 def top_trend(scored: DataFrame, by: str, k: int, min_finishes: int, rank_name: str) -> DataFrame:
     """Season-by-season measures of the groups ranked ``k`` or better on the
-    leaderboard (ties at ``k`` included), with no per-season threshold."""
-    chosen = leaderboard(scored, by, min_finishes, rank_name).filter(F.col(rank_name) <= k).select(by)
-    return (
-        scored.join(chosen, by, "left_semi")
-        .groupBy("race_year", by)
-        .agg(*_measures())
-        .orderBy("race_year", F.col("avg_points").desc())
+    leaderboard (ties at ``k`` included), with no per-season threshold.
+
+    The finishes are aggregated once, per season and group.  The all-time
+    ranking follows from these few rows.
+    """
+    seasons = scored.groupBy("race_year", by).agg(*_measures())
+    total = Window.partitionBy(by)
+    ranked = seasons.withColumn("_finishes", F.sum("total_races").over(total)).withColumn(
+        "_average", F.sum("total_points").over(total) / F.col("_finishes")
+    ).filter(F.col("_finishes") >= min_finishes)
+    # Each group counts once in the ranking, however many seasons it has.
+    board = ranked.withColumn("_first", F.row_number().over(total.orderBy("race_year")) == 1)
+    ahead = Window.orderBy(F.col("_average").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ties = Window.partitionBy("_average")
+    firsts = F.sum(F.col("_first").cast("int"))
+    chosen = board.withColumn(rank_name, firsts.over(ahead) - firsts.over(ties) + 1).filter(F.col(rank_name) <= k)
+    return chosen.select("race_year", by, "total_races", "total_points", "avg_points").orderBy(
+        "race_year", F.col("avg_points").desc()
     )
 
 

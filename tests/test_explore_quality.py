@@ -28,6 +28,8 @@ CASES = [
     (JQ.lap_coverage_check, Q.LAP_COVERAGE_CHECK_SQL),
     (JQ.pit_stop_summary, L.PIT_STOP_SUMMARY_SQL),
     (JQ.fastest_lap_per_race, L.FASTEST_LAP_PER_RACE_SQL),
+    (JQ.lap_time_consistency, L.LAP_TIME_CONSISTENCY_SQL),
+    (JQ.race_gap_trace, L.RACE_GAP_TRACE_SQL),
 ]
 
 

@@ -32,6 +32,7 @@ CASES = [
     (JR.season_points_progression, I.SEASON_POINTS_PROGRESSION_SQL),
     (JR.qualifying_vs_finish, I.QUALIFYING_VS_FINISH_SQL),
     (JR.team_pit_stops, I.TEAM_PIT_STOPS_SQL),
+    (JR.driver_history, I.DRIVER_HISTORY_SQL),
 ]
 
 
