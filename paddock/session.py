@@ -45,13 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
     On a cluster ``spark.checkpoint.dir`` points at shared storage and is used
-    as is.  Only when it is unset (a laptop or a test) does paddock pick a
-    fresh local folder; either way the context's checkpoint folder is set
-    once, so ``DataFrame.checkpoint()`` writes there.
+    as is; leaving it unset is an error there, since executors could not share
+    a local folder.  A local session (a laptop or a test) gets a fresh one.
+    The context's checkpoint folder is set once, so ``DataFrame.checkpoint()``
+    writes there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="paddock-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
