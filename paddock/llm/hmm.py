@@ -32,7 +32,7 @@ OWN_SLOTS = 4096  # words with an emission probability of their own
 BANDS = 64  # band b holds the other words with 2**(b-1) <= count < 2**b; band 0 unseen words
 SLOTS = OWN_SLOTS + BANDS
 PADDING = SLOTS  # emitted with certainty after a text has ended
-CELLS = 1 << 20  # tokens, padding included, that are computed together
+CELLS = 1 << 18  # tokens, padding included, that are computed together
 
 
 class _Numbers(dict):
@@ -157,15 +157,16 @@ class HiddenMarkovModel:
 
     def _forward(self, slots: np.ndarray, emissions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Scaled state probabilities and the scales, for a steps-by-texts table of slots."""
-        states = np.empty((*slots.shape, len(self.start)))
-        scales = np.empty(slots.shape)
-        before = np.broadcast_to(self.start, states.shape[1:])
+        states = np.empty((*slots.shape, len(self.start)), emissions.dtype)
+        scales = np.empty(slots.shape, emissions.dtype)
+        before = np.broadcast_to(self.start.astype(emissions.dtype), states.shape[1:])
+        transitions = self.transitions.astype(emissions.dtype)
         for t, step in enumerate(slots):
             now = before * emissions[step]
             scales[t] = now.sum(1)
             now /= scales[t][:, None]
             states[t] = now
-            before = now @ self.transitions
+            before = now @ transitions
         return states, scales
 
     def log10_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -177,17 +178,18 @@ class HiddenMarkovModel:
 
     def expected_counts(self, texts: list[np.ndarray]) -> np.ndarray:
         """Expected starts, transitions and emissions, one after the other, in one array."""
-        k, emissions = len(self.start), self._padded()
+        k, emissions = len(self.start), self._padded().astype(np.float32)  # scaled, so single precision will do
+        backward = self.transitions.T.astype(np.float32)
         start, moves, emitted = np.zeros(k), np.zeros((k, k)), np.zeros((k, SLOTS + 1))
         for _, slots in batches_of(texts):
             states, scales = self._forward(slots, emissions)
-            after = np.ones(states.shape[1:])
+            after = np.ones(states.shape[1:], np.float32)
             for t in range(len(slots) - 1, 0, -1):
                 ahead = after * emissions[slots[t]] / scales[t][:, None]
                 inside = slots[t] != PADDING
                 moves += states[t - 1][inside].T @ ahead[inside]
                 states[t] *= after
-                after = ahead @ self.transitions.T
+                after = ahead @ backward
             states[0] *= after
             start += states[0].sum(0)
             for state in range(k):
