@@ -359,14 +359,13 @@ def register_tables(spark: SparkSession, layers: Layers) -> None:
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
-def process_drop(
+def run_drop(
     spark: SparkSession, layers: Layers, source: DropSource, file_date: str, loaded_at: Column | None = None
-) -> DataFrame:
+) -> None:
     """Run one drop through every job in dependency order.
 
     A failing job raises and stops the run before later jobs write; tables
-    written by earlier jobs stay valid.  Returns one row per job with the row
-    count of the table it writes.
+    written by earlier jobs stay valid.
     """
     repair_staged_writes(spark, layers)
     run = Run(spark, layers, source, file_date, loaded_at)
@@ -375,6 +374,13 @@ def process_drop(
         run_job(run, job)
         run.log(job, "done")
     run.log("*", "drop_done")
+
+
+def process_drop(
+    spark: SparkSession, layers: Layers, source: DropSource, file_date: str, loaded_at: Column | None = None
+) -> DataFrame:
+    """Run one drop and return one row per job with the row count of the table it writes."""
+    run_drop(spark, layers, source, file_date, loaded_at)
     register_tables(spark, layers)
     counts = dict(table_counts(spark, layers, [t for _, t in JOBS]))
     rows = [(job, file_date, counts[table]) for job, table in JOBS]
