@@ -79,6 +79,11 @@ def _weights_by_shingle(hashes: np.ndarray, weights: np.ndarray) -> dict[int, in
     return total
 
 
+def among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are in a sorted, non-empty array."""
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
 @dataclass
 class BenchmarkIndex:
     """Benchmark items, their fingerprints, and for each block of bits the items by its value."""
@@ -127,14 +132,15 @@ class BenchmarkIndex:
         """Items that a text contains, each with its most similar window (word numbers, end exclusive)."""
         words = text.encode().lower().split() if text else []
         hashes = shingle_hashes(words)
-        if not np.isin(hashes[self.maybe[hashes & np.uint64(0xFFFFF)]], self.known).any():
+        candidates = hashes[self.maybe[hashes & np.uint64(0xFFFFF)]]
+        if not len(candidates) or not among(candidates, self.known).any():
             return []
         weights, best = shingle_weights(words), {}
         total = np.concatenate([[0], np.cumsum(weights)])
         sums = None
         for length, shingles in self.shingles.items():
             size = length - SHINGLE + 1  # shingles in a window
-            shared = np.isin(hashes, shingles)
+            shared = among(hashes, shingles)
             if len(hashes) < size or not shared.any():
                 continue
             common = np.concatenate([[0], np.cumsum(weights * shared)])
