@@ -34,6 +34,9 @@ ROWS_PER_RANKING = 250_000
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
+# Stands in texts for one token of its own, which the rank file does not list.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 # How the byte-pair vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -43,7 +46,7 @@ def load_tokenizer(ranks_path: str) -> tiktoken.Encoding:
     """The byte-level BPE tokenizer of a rank file, loaded once per worker."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def cut_documents(documents: DataFrame, ranks_path: str, longest: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -57,7 +60,7 @@ def cut_documents(documents: DataFrame, ranks_path: str, longest: int = SEQUENCE
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*tokenizer.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
                 for start in range(0, len(ids), longest):
                     piece = ids[start : start + longest]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids)))

@@ -113,12 +113,11 @@ def test_tokens_with_a_checksum_are_kept_only_if_it_is_right():
 
 def test_packing_places_every_token_once_with_little_padding(spark):
     rng = random.Random(5)
-    texts = {i: " ".join(words(rng, int(rng.lognormvariate(5, 1)))) for i in range(400)} | {400: None, 401: "", 402: "<|endoftext|> \x85½\n\n  漢字"}
+    texts = {i: " ".join(words(rng, int(rng.lognormvariate(5, 1)))) for i in range(400)} | {400: None, 401: "", 402: "<|endoftext|> \x85½\n\n  漢字", 403: "a model ends with <|endoftext|><|endoftext|>here"}
     folder = os.environ["TOKENIZER_DIR"]
     pieces = packing.cut_documents(table(spark, [(i, t, None) for i, t in texts.items()]), f"{folder}/byte_bpe_50k.tiktoken")
     rows = packing.pack(pieces).collect()
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     for doc_id, text in texts.items():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         mine = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start)
