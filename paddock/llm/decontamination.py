@@ -1,11 +1,11 @@
 """Benchmark decontamination: which documents contain a benchmark item.
 
-A document is read through windows as long as an item.  The SimHash of a
-window, over its word shingles weighted by length, is looked up among the
-items' fingerprints.  These are indexed by blocks of bits: two fingerprints
-within RADIUS bits agree in at least one of BLOCKS blocks up to BLOCK_RADIUS
-bits, so trying all such neighbours of each block misses none.  The exact
-weighted similarity of the shingles then decides.
+A document is read through windows as long as an item; one that is shorter than
+the item is a single window.  The SimHash of a window, over its word shingles
+weighted by length, is looked up among the items' fingerprints.  These are
+indexed by blocks of bits: two fingerprints within RADIUS bits agree in at least
+one of BLOCKS blocks up to BLOCK_RADIUS bits, so trying all such neighbours of
+each block misses none.  The exact weighted similarity of the shingles then decides.
 
 A window can only be as similar as the share of its weight that any item of
 that length has in common with it, so windows below that share are skipped.
@@ -139,9 +139,9 @@ class BenchmarkIndex:
         total = np.concatenate([[0], np.cumsum(weights)])
         sums = None
         for length, shingles in self.shingles.items():
-            size = length - SHINGLE + 1  # shingles in a window
+            size = min(length - SHINGLE + 1, len(hashes))  # shingles in a window
             shared = among(hashes, shingles)
-            if len(hashes) < size or not shared.any():
+            if not shared.any():
                 continue
             common = np.concatenate([[0], np.cumsum(weights * shared)])
             windows = np.flatnonzero(common[size:] - common[:-size] >= threshold * (total[size:] - total[:-size]))
@@ -157,7 +157,7 @@ class BenchmarkIndex:
                     content = content or _weights_by_shingle(hashes[start : start + size], weights[start : start + size])
                     similarity = weighted_similarity(content, self.contents[item])
                     if similarity >= threshold and similarity > best.get(item, (0,))[0]:
-                        best[item] = (similarity, start, start + length)
+                        best[item] = (similarity, start, start + size + SHINGLE - 1)
         return [
             {"item_id": self.item_ids[i], "similarity": s, "first_word": a, "end_word": b} for i, (s, a, b) in sorted(best.items())
         ]

@@ -167,6 +167,15 @@ def test_passages_are_found_whole_or_slightly_changed():
             assert [f["item_id"] for f in index.search(f"{before} {text.rsplit(' ', 2)[0]} other end {after}", 0.8)] == [i]
 
 
+def test_texts_shorter_than_an_item_are_compared_whole():
+    item = words(random.Random(10), 59)
+    index = decontamination.BenchmarkIndex.build([(1, " ".join(item))])
+    for cut in (item[:57], item[1:], item[2:58]):
+        found = index.search(" ".join(cut), 0.8)
+        assert [(f["item_id"], f["first_word"], f["end_word"]) for f in found] == [(1, 0, len(cut))]
+    assert index.search(" ".join(item[:30]), 0.8) == []
+
+
 def test_prefix_hashes_compare_spans_like_the_text_itself():
     rng = random.Random(9)
     text, other = ("".join(rng.choice("abé漢😀") for _ in range(400)) for _ in range(2))
