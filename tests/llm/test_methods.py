@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -233,6 +234,19 @@ def test_license_notices_by_dice_coefficient(spark):
     assert {(row.line, row.license) for row in found} == {(0, "MIT"), (2, "all-rights-reserved"), (3, "GPL-3.0")}
 
 
+def test_license_texts_are_found_across_lines_and_inside_lines(spark):
+    mit = max((" ".join(text.split()) for license_id, text in licenses.TEXTS if license_id == "MIT"), key=len)
+    gpl = next(" ".join(text.split()) for license_id, text in licenses.TEXTS if license_id == "GPL-2.0")
+    texts = [
+        "Copyright somebody\n\n" + textwrap.fill(mit, 80), mit, "# " + textwrap.fill(gpl, 70).replace("\n", "\n# "),
+        "We built this small tool for our own use. Released under the MIT License. Have fun with it. All rights reserved.", mit[:60],
+    ]
+    found = licenses.find_licenses(table(spark, [(i, text, None) for i, text in enumerate(texts)])).collect()
+    assert sorted((row.doc_id, row.line, row.license) for row in found) == [
+        (0, 2, "MIT"), (1, 0, "MIT"), (2, 0, "GPL-2.0"), (3, 0, "MIT"), (3, 0, "all-rights-reserved"),
+    ]
+
+
 def test_labels_are_the_best_of_all_labellings():
     rng = np.random.default_rng(3)
     for _ in range(60):
