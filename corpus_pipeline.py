@@ -32,19 +32,36 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return docs.where(label_languages(F.col("text"), model)["score"] >= MAIN_LANGUAGE_SHARE)
 
 
+def with_short_lines_of_their_own(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Documents (of_doc, has_own) that lose all their longer lines, but hold short ones that the keepers of those lines lack."""
+    lines = F.split("text", "\n")
+    short = F.filter(lines, lambda line: (F.length(line) < SHORTEST) & line.rlike(r"\S"))
+    keys = F.array_distinct(F.transform(short, lambda line: F.xxhash64(F.lower(F.trim(line)))))
+    sizes = docs.select("doc_id", F.size(F.filter(lines, lambda line: F.length(line) >= SHORTEST)).alias("longer"), keys.alias("short"))
+    removed = repeats.groupBy("doc_id").agg(F.count_distinct("line").alias("removed"))
+    emptied = sizes.join(removed, "doc_id").where("longer <= removed").select("doc_id", F.explode("short").alias("short"))
+    keepers = repeats.join(emptied, "doc_id", "left_semi").select(F.col("doc_id").alias("of_doc"), F.col("kept_doc_id").alias("doc_id")).distinct()
+    told = sizes.join(keepers, "doc_id").select(F.col("of_doc").alias("doc_id"), F.explode("short").alias("short"))
+    own = emptied.join(told, ["doc_id", "short"], "left_anti")
+    return own.select(F.col("doc_id").alias("of_doc"), F.lit(True).alias("has_own")).distinct()
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that repeat an earlier one, exactly or nearly.
 
-    A document of which only lines too short to compare are left goes as well.
+    A document goes as well if no text is left, or only lines too short to compare
+    that all stand in the documents that keep its removed lines.
     """
-    repeats = find_line_duplicates(docs.select("doc_id", "text")).groupBy(F.col("doc_id").alias("of_doc")).agg(
-        F.collect_set("line").alias("repeated_lines")
-    )
+    folder = scratch_folder(spark, "repeated-lines")
+    find_line_duplicates(docs.select("doc_id", "text")).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    repeats = found.groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("line").alias("repeated_lines"))
+    repeats = repeats.join(with_short_lines_of_their_own(docs, found), "of_doc", "left")
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda line, i: ~F.array_contains("repeated_lines", i))
     changed = F.col("repeated_lines").isNotNull()
     kept = docs.join(repeats, docs["doc_id"] == repeats["of_doc"], "left").withColumn("left_lines", F.when(changed, left))
-    kept = kept.where(~changed | F.exists("left_lines", lambda line: F.length(line) >= SHORTEST))
+    kept = kept.where(~changed | F.col("has_own") | F.exists("left_lines", lambda line: F.length(line) >= SHORTEST))
     text = F.when(changed, F.array_join("left_lines", "\n")).otherwise(F.col("text"))
     columns = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
     return kept.select(*[columns.get(c, docs[c]).alias(c) for c in docs.columns])

@@ -8,7 +8,7 @@ import corpus_pipeline
 from paddock.llm import (
     decontamination, fingerprints, hmm, language, licenses, line_duplicates, near_duplicates, packing, secrets, toxicity,
 )
-from tests.llm.conftest import ODD_ROWS
+from tests.llm.conftest import ODD_ROWS, table
 
 ROW_PER_ROW = [
     toxicity.score_documents, near_duplicates.deduplicate_documents, secrets.scan_documents, fingerprints.fingerprint_documents,
@@ -43,6 +43,13 @@ def test_results_that_depend_on_odd_texts(spark, odd_tables):
     assert all(row.component_id is None and row.kept for row in components if row.doc_id is None)
 
 
+def test_short_lines_found_nowhere_else_outlive_a_shared_line(spark):
+    footer = "Shared under the same terms as everything else on this site."
+    texts = [f"Roses are red\n{footer}", f"Snow on the hill\nNo one is here\n{footer}", f"roses are red\n{footer}", f"{footer}\n\n", "Short from the start"]
+    kept = corpus_pipeline.drop_repeated_lines(spark, table(spark, [(i, text, None) for i, text in enumerate(texts)]), "").collect()
+    assert {row.doc_id: row.text for row in kept} == {0: texts[0], 1: "Snow on the hill\nNo one is here", 4: texts[4]}
+
+
 def test_pipeline_stages_return_the_columns_of_documents(spark, odd_tables):
     documents = spark.read.parquet(f"{odd_tables}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
