@@ -248,6 +248,7 @@ def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every whole document: well-formed spans counted by kind and as a digest, then all spans."""
     documents = read_documents(spark, tables_dir, "doc_id", "text")
     found = documents.select("doc_id", personal_spans(F.col("text"), train_tagger(documents)).alias("found"))
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    of_kind = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("found", lambda s: s["kind"].isin(*KINDS))
+    counts = [of_kind(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
@@ -82,6 +83,19 @@ def test_tagger_adds_other_notations(tagger):
     }
 
 
+def test_documents_with_counts_and_digest(spark):
+    folder = data_dir("sf0.01")
+    texts = {row.doc_id: row.text for row in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows, total = P.scan_documents(spark, folder).collect(), 0
+    for row in rows:
+        expected = plain_matches(texts[row.doc_id] or "")
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in expected)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
+        assert [row[f"n_{kind}"] for kind in P.KINDS] == [sum(s[2] == kind for s in expected) for kind in P.KINDS]
+        total += len(expected)
+    assert len(rows) == len(texts) and total > 20
+
+
 def test_odd_tables_give_one_row_for_each_document(spark, odd_tables, empty_tables):
     rows = P.scan_documents(spark, odd_tables).collect()
     assert sorted(str(row.doc_id) for row in rows) == sorted(str(doc_id) for doc_id, _, _ in ODD_ROWS)
