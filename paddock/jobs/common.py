@@ -29,10 +29,10 @@ def store(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
 class RaceData:
     """Lazy access to the eight drop tables in ``tables_dir`` and their layers."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, raw: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        self._raw: dict[str, DataFrame] = {}
+        self._raw = dict(raw or {})  # tables given here are not read from the folder
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.jobs.common import RaceData
+from paddock import loads as PL
+from paddock.jobs.common import RaceData, new_layers
 from paddock.jobs.presentation import scored_layers
 from paddock.plans import laps as L
 from paddock.plans import quality as Q
+from paddock.plans.quarantine import Quarantine
+from paddock.session import scratch_folder
 from paddock.sources.schemas import DATASETS
 
 
@@ -16,6 +19,17 @@ def validate_drop(spark: SparkSession, tables_dir: str, file_date: str | None =
     return Q.validate_drop({name: data.raw(name) for name in DATASETS}, file_date or data.last_drop)
 
 
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Set bad rows of all drops aside in a folder, load the rest into processed tables, and say what was held back and why."""
+    data = RaceData(spark, tables_dir)
+    quarantine = Quarantine(spark, folder or scratch_folder(spark, "quarantine"))
+    quarantine.store({name: data.raw(name) for name in DATASETS})
+    rest, layers = RaceData(spark, tables_dir, {name: quarantine.remaining(name) for name in DATASETS}), new_layers(spark)
+    for name in DATASETS:
+        PL.store_table(spark, layers, name, rest.processed(name))
+    return quarantine.summary()
+
+
 def results_per_race_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.results_per_race(RaceData(spark, tables_dir).processed("results"))
 
