@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.jobs import history as JH
-from paddock.operators.changes import audited_merge, delete_where, insert_missing, update_where, upsert
+from paddock.operators.changes import MergeKeyError, audited_merge, delete_where, insert_missing, update_where, upsert
 from paddock.plans import edits as ED
 from paddock.plans import history as H
+from paddock.sinks.versions import HistoryError, VersionedTable
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -14,8 +15,7 @@ CASES = [
     (JH.prune_results, ED.PRUNE_RESULTS_SQL),
     (JH.insert_new_results, ED.INSERT_NEW_RESULTS_SQL),
     (JH.as_of_version, H.AS_OF_VERSION_SQL),
-    (JH.as_of_timestamp, H.AS_OF_TIMESTAMP_SQL),
-    (JH.change_history, H.CHANGE_HISTORY_SQL),
+    (JH.as_of_timestamp, H.CURRENT_RESULTS_SQL),
     (JH.expire_history, H.EXPIRE_HISTORY_SQL),
     (JH.restore_deleted_rows, H.RESTORE_DELETED_ROWS_SQL),
 ]
@@ -56,16 +56,83 @@ def test_audited_merge_keeps_names_and_stamps(spark):
     assert got == [(1, "old", 7, "2024-01-01", "2024-02-02"), (2, "fresh", 3, "2024-02-02", None)]
 
 
-def test_expired_version_fails(spark, sf001):
-    history = H.expire(JH.versioned_results(spark, sf001), JH.RESULT_KEYS, 3)
-    with pytest.raises(H.HistoryError):
-        H.state_at(history, JH.RESULT_KEYS, 2)
-    with pytest.raises(H.HistoryError):
-        H.state_at(history, JH.RESULT_KEYS, 99)
-    before = H.state_at(JH.versioned_results(spark, sf001), JH.RESULT_KEYS, 4).count()
-    assert H.state_at(history, JH.RESULT_KEYS, 4).count() == before
+def test_change_history_names_each_version_and_its_commit(spark, sf001, duck_sf001):
+    history = JH.change_history(spark, sf001)
+    assert_same_rows(history.drop("changed_at"), duck_sf001, H.CHANGE_HISTORY_SQL)
+    times = [row.changed_at for row in history.orderBy("version").collect()]
+    assert times == sorted(times) and None not in times
 
 
-def test_timestamp_before_creation_fails(spark, sf001):
-    with pytest.raises(H.HistoryError):
-        JH.as_of_timestamp(spark, sf001, "2001-01-01 00:00:00")
+ROWS = "k int, v string, file_date string"
+
+
+def rows_of(table, version=None):
+    return sorted((row.k, row.v) for row in table.state(version).collect())
+
+
+@pytest.fixture
+def small_table(spark, tmp_path):
+    """Three drops merged one by one; the third repeats a row of the second and changes nothing."""
+    table = VersionedTable(spark, str(tmp_path / "table"), ["k"])
+    drop = lambda *rows: spark.createDataFrame(rows, ROWS)
+    table.create(drop((0, "", "")))
+    assert table.merge(drop((1, "a", "d1"), (2, "b", "d1")), "d1") == 1
+    assert table.merge(drop((2, "B", "d2"), (3, None, "d2")), "d2") == 2
+    assert table.merge(drop((3, None, "d2")), "d3") is None
+    return table
+
+
+def test_versions_stay_readable_through_edits(spark, small_table):
+    time = small_table.commits().where("version = 1").first().changed_at
+    assert small_table.delete(F.col("k") <= 2) == 3 and small_table.update(F.col("k") == 3, {"v": F.lit("c")}) == 4
+    assert small_table.restore(1) == 5
+    states = [[], [(1, "a"), (2, "b")], [(1, "a"), (2, "B"), (3, None)], [(3, None)], [(3, "c")], [(1, "a"), (2, "b"), (3, "c")]]
+    assert [rows_of(small_table, version) for version in range(6)] == states
+    assert [tuple(row) for row in small_table.row_counts().orderBy("version").collect()] == [(n, len(state)) for n, state in enumerate(states)]
+    assert small_table.version_at(str(time)) == 1
+    with pytest.raises(HistoryError):
+        small_table.version_at("2001-01-01 00:00:00")
+    with pytest.raises(HistoryError):
+        small_table.state(6)
+
+
+def test_reads_open_only_the_versions_they_need(small_table):
+    files = lambda version: {path.split("_version=")[1][0] for path in small_table.changes(last=version).inputFiles()}
+    scan = small_table.state(1)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in scan and files(2) == {"1", "2"}
+
+
+def test_expired_versions_leave_storage(spark, small_table):
+    small_table.delete(F.col("k") == 1)
+    small_table.merge(spark.createDataFrame([(4, "d", "d4")], ROWS), "d4")
+    kept = [rows_of(small_table, version) for version in (3, 4)]
+    small_table.expire(3)
+    assert [rows_of(small_table, version) for version in (3, 4)] == kept
+    assert small_table.readable() == (3, 4)
+    with pytest.raises(HistoryError):
+        small_table.state(2)
+    stored = spark.read.parquet(f"{small_table.path}/rows")
+    assert {row._version for row in stored.select("_version").distinct().collect()} == {3, 4}
+    assert [row.row_count for row in small_table.row_counts().orderBy("version").collect()] == [2, 3]
+
+
+def test_erased_rows_leave_every_version(spark, small_table):
+    small_table.erase(F.col("k") == 2)
+    assert [rows_of(small_table, version) for version in range(3)] == [[], [(1, "a")], [(1, "a"), (3, None)]]
+
+
+def test_merging_drops_together_equals_one_by_one(spark, small_table, tmp_path):
+    drops = spark.createDataFrame([(1, "a", "d1"), (2, "b", "d1"), (2, "B", "d2"), (3, None, "d2")], ROWS)
+    together = VersionedTable(spark, str(tmp_path / "together"), ["k"])
+    together.create(drops)
+    together.merge_drops(drops)
+    of = lambda table: sorted(map(str, table.changes().collect()))
+    assert of(together) == of(small_table)
+
+
+def test_adopting_rows_checks_their_keys(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "adopted"), ["k"])
+    with pytest.raises(MergeKeyError):
+        table.adopt(spark.createDataFrame([(1, "a", "d"), (1, "b", "d")], ROWS))
+    table.adopt(spark.createDataFrame([(1, "a", "d")], ROWS))
+    assert rows_of(table, 0) == [(1, "a")]
