@@ -67,11 +67,8 @@ class RaceData:
         )
 
     def scored(self, upto: str | None = None) -> DataFrame:
-        """Scored top-ten finishes (calculated race results without stamps)."""
-        return PR.scored_finishes(
-            self.processed("results", upto), self.processed("drivers", upto),
-            self.processed("constructors", upto), self.processed("races", upto),
-        )
+        """Scored top-ten finishes as the merges store them, names as first stored."""
+        return self.calculated(upto).drop("created_date", "updated_date")
 
     def calculated(self, upto: str | None = None) -> DataFrame:
         return PR.calculated_race_results_state(

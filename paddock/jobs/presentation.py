@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock import loads as PL
 from paddock.jobs.common import RaceData, new_layers, store
@@ -34,8 +35,9 @@ def _refresh(spark: SparkSession, tables_dir: str, table: str, standings) -> Dat
     if previous := data.before(last):
         before = PL.store_table(spark, layers, "race_results", data.race_results(previous))
         PL.store_table(spark, layers, table, standings(before))
-    PL.store_table(spark, layers, "race_results", data.race_results(last))
-    PL.refresh_standings_job(PL.Run(spark, layers, lambda *_: None, last), f"refresh_{table}", table, standings)
+    run = PL.Run(spark, layers, lambda *_: None, last)
+    PL.upsert_stored(run, "race_results", "race_results", data.race_results(last).filter(F.col("file_date") == last))
+    PL.refresh_standings_job(run, f"refresh_{table}", table, standings)
     columns = standings(data.race_results(last)).columns
     return read_stored(spark, layers.path(table)).select(*columns)
 

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import loads as PL
+from paddock.erasure import erase_driver as erase
 from paddock.jobs.common import RaceData, new_layers
+from paddock.jobs.history import versioned_results
 from paddock.plans import presentation as PR
 from paddock.plans import processed as P
 from paddock.plans.presentation import RACE_RESULTS_CTE
@@ -70,6 +72,13 @@ def rebuild_all_drops(spark: SparkSession, tables_dir: str, one_by_one: bool = F
     return PL.rebuild_all_drops(spark, layers, source, data.drops, bulk)
 
 
+def erase_driver(spark: SparkSession, tables_dir: str, driver_id: int = 20) -> DataFrame:
+    """Store every table after all drops, versioned results included, then erase one driver from all of them."""
+    data, layers = RaceData(spark, tables_dir), new_layers(spark)
+    PL.backfill(spark, layers, bulk_states(data, data.last_drop), data.drops)
+    return erase(spark, layers, driver_id, [versioned_results(spark, tables_dir)])
+
+
 def _replace_by_race(spark: SparkSession, per_drop: DataFrame, drops: list[str], columns: list[str]) -> DataFrame:
     """Backfill the drops before the last in bulk, then apply the last drop
     by replacing its races; return the stored table."""

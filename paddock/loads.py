@@ -89,7 +89,7 @@ JOURNAL_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("file_date", T.StringType()),
         T.StructField("job", T.StringType()),
-        T.StructField("phase", T.StringType()),  # started, staged, done, repaired, drop_done, reset
+        T.StructField("phase", T.StringType()),  # started, staged, changed_seasons, done, repaired, drop_done, reset
         T.StructField("detail", T.StringType()),
         T.StructField("at", T.TimestampType()),
     ]
@@ -164,6 +164,22 @@ def _write(run: Run, job: str, table: str, df: DataFrame, whole: bool = False) -
     )
 
 
+def replace_partitions(run: Run, job: str, table: str, rows: DataFrame, touched: list) -> None:
+    """Replace the touched partitions of a table by rows; those left without any become empty."""
+    part, left = TABLES[table].partition, []
+
+    def staged(staging: str) -> None:
+        run.log(job, "staged", staging)
+        left.extend(S.partition_values(run.spark.read.parquet(staging), part))
+
+    path = run.layers.path(table)
+    if not S.table_exists(run.spark, path):
+        _write(run, job, table, rows)
+        return
+    S.overwrite_staged(run.spark, rows, path, [part], on_staged=staged)
+    S.empty_partitions(run.spark, path, part, [value for value in touched if value not in left])
+
+
 def _with_bucket(layers: Layers, table: str, df: DataFrame) -> DataFrame:
     return df.withColumn(S.RACE_BUCKET, S.race_bucket(layers.bucket_width)) if TABLES[table].bucketed else df
 
@@ -174,8 +190,8 @@ def _newer_wins(affected: DataFrame, source: DataFrame, keys: list[str]) -> Data
     return latest_per_key(both, keys, [F.col("file_date").desc(), F.col("_incoming").desc()]).drop("_incoming")
 
 
-def upsert_stored(run: Run, job: str, table: str, source: DataFrame, newer_wins: bool = False) -> None:
-    """Upsert ``source`` on the table's key, rewriting only touched partitions.
+def upsert_stored(run: Run, job: str, table: str, source: DataFrame, newer_wins: bool = False) -> list:
+    """Upsert ``source`` on the table's key, rewriting only touched partitions; returns their values.
 
     Touched partitions are those of the source rows plus those where a source
     key is stored now (a corrected race may move to another season); a
@@ -189,31 +205,24 @@ def upsert_stored(run: Run, job: str, table: str, source: DataFrame, newer_wins:
     if not S.table_exists(run.spark, target_path):
         if not source.isEmpty():
             _write(run, job, table, source)
-        return
+        return S.partition_values(source, spec.partition)
     target = run.spark.read.parquet(target_path).select(*source.columns)
     part = spec.partition
     touched_by_source = S.partition_values(source, part)
     if not touched_by_source:
-        return
+        return []
     if spec.bucketed:
         # The bucket derives from race_id, part of every bucketed key: a key
         # never moves between partitions, and a touched one keeps its rows.
         affected = target.filter(F.col(part).isin(touched_by_source))
         merged = _newer_wins(affected, source, keys) if newer_wins else upsert(affected, source, keys)
         _write(run, job, table, merged)
-        return
+        return touched_by_source
     moved = S.partition_values(target.join(source.select(*keys), keys, "left_semi"), part)
     touched = sorted(set(touched_by_source) | set(moved))
     affected = target.filter(F.col(part).isin(touched))
-    left: list = []
-
-    def staged(staging: str) -> None:
-        run.log(job, "staged", staging)
-        left.extend(S.partition_values(run.spark.read.parquet(staging), part))
-
-    merged = _newer_wins(affected, source, keys) if newer_wins else upsert(affected, source, keys)
-    S.overwrite_staged(run.spark, merged, target_path, [part], on_staged=staged)
-    S.empty_partitions(run.spark, target_path, part, [v for v in touched if v not in left])
+    replace_partitions(run, job, table, _newer_wins(affected, source, keys) if newer_wins else upsert(affected, source, keys), touched)
+    return touched
 
 
 def store_table(spark: SparkSession, layers: Layers, table: str, rows: DataFrame) -> DataFrame:
@@ -252,21 +261,28 @@ def race_results_job(run: Run, job: str = "race_results") -> None:
         return
     rows = PR.denormalise(drop, *dims, loaded_at=run.loaded_at)
     staged, path = run.staged_input(rows)
-    upsert_stored(run, job, "race_results", staged)
+    seasons = upsert_stored(run, job, "race_results", staged)
+    # Standings need the seasons that rows have left, too; a repeated run would no longer find those.
+    run.log(job, "changed_seasons", json.dumps(seasons))
     S.remove_own_folder(run.spark, path)
 
 
+def changed_seasons(run: Run) -> list[int]:
+    """Seasons in which the drop's race results are now or, by any run's record, were before."""
+    log = journal(run.spark, run.layers)
+    records = [] if log is None else log.filter((F.col("phase") == "changed_seasons") & (F.col("file_date") == run.file_date)).collect()
+    current = S.partition_values(PR.touched_seasons(run.stored("race_results"), run.file_date), "race_year")
+    return sorted({*current, *(season for record in records for season in json.loads(record.detail))})
+
+
 def refresh_standings_job(run: Run, job: str, table: str, standings) -> None:
-    """Recompute the seasons the drop touched from all their race results and
+    """Recompute the seasons the drop changed from all their race results and
     replace only those season partitions."""
     race_results = run.stored("race_results")
     if race_results is None:
         return
-    seasons = S.partition_values(PR.touched_seasons(race_results, run.file_date), "race_year")
-    if not seasons:
-        return
-    fresh = standings(race_results.filter(F.col("race_year").isin(seasons)))
-    _write(run, job, table, fresh)
+    if seasons := changed_seasons(run):
+        replace_partitions(run, job, table, standings(race_results.filter(F.col("race_year").isin(seasons))), seasons)
 
 
 def calculated_job(run: Run, job: str = "calculated_race_results") -> None:
@@ -281,7 +297,7 @@ def calculated_job(run: Run, job: str = "calculated_race_results") -> None:
     inputs = [run.stored(t) for t in ("results", "drivers", "constructors", "races")]
     if any(d is None for d in inputs):
         return
-    target, path = run.stored(table), run.layers.path(table)
+    target = run.stored(table)
     source = PR.scored_finishes(*inputs)
     delivered = inputs[0].filter(F.col("file_date") == run.file_date).select(*keys)
     if target is not None:
@@ -304,14 +320,7 @@ def calculated_job(run: Run, job: str = "calculated_race_results") -> None:
             delete_unmatched_source_keys=delivered.join(source.select(*keys), keys, "left_anti"),
         )
         if touched:
-            left: list = []
-
-            def record(staging: str) -> None:
-                run.log(job, "staged", staging)
-                left.extend(S.partition_values(run.spark.read.parquet(staging), "race_year"))
-
-            S.overwrite_staged(run.spark, merged, path, ["race_year"], on_staged=record)
-            S.empty_partitions(run.spark, path, "race_year", [year for year in touched if year not in left])
+            replace_partitions(run, job, table, merged, touched)
     S.remove_own_folder(run.spark, staged)
 
 

@@ -68,10 +68,11 @@ def race_gaps(lap_times: DataFrame) -> DataFrame:
     """Lap by lap, each driver's time since the start and gap to the fastest so far.
 
     A driver's time is unknown from the first lap on that is missing or has no time.
+    Laps count from 1; a row for an earlier one adds nothing.
     """
     so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timed = F.count_if((F.col("lap") >= 1) & F.col("milliseconds").isNotNull()).over(so_far)
-    elapsed = F.when(timed == F.col("lap"), F.sum("milliseconds").over(so_far))
+    time = F.when(F.col("lap") >= 1, F.col("milliseconds"))
+    elapsed = F.when(F.count(time).over(so_far) == F.col("lap"), F.sum(time).over(so_far))
     rows = lap_times.withColumn("elapsed_ms", elapsed)
     fastest = F.min("elapsed_ms").over(Window.partitionBy("race_id", "lap"))
     return rows.select("race_id", "driver_id", "lap", "position", "elapsed_ms", (F.col("elapsed_ms") - fastest).alias("gap_ms"))

@@ -98,12 +98,21 @@ def _dimension_versions(raw: DataFrame, dataset: str) -> DataFrame:
     return shaped.join(F.broadcast(ranges), "file_date").withColumnRenamed("file_date", "_from")  # one row per drop
 
 
-def _current(facts: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+def _race_versions(races_raw: DataFrame) -> DataFrame:
+    """Processed races with the drops from (_from) and before (_until) which they are current: until delivered again."""
+    races = P.shape_races(P.drop_rows_all_drops(races_raw, "races")).select(
+        "race_id", "race_year", F.col("name").alias("race_name"), F.col("race_timestamp").alias("race_date"),
+        F.col("circuit_id").alias("_circuit_id"), F.col("file_date").alias("_from"),
+    )
+    return races.withColumn("_until", F.lead("_from").over(Window.partitionBy("race_id").orderBy("_from")))
+
+
+def _current(facts: DataFrame, versions: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join each fact to the version of its key that is current at the fact's drop."""
     v = small_side(versions).alias("v")
     at = F.col("f.file_date")
     valid = (F.col("v._from") <= at) & (F.col("v._until").isNull() | (at < F.col("v._until")))
-    joined = facts.alias("f").join(v, (F.col(f"f.{key}") == F.col(f"v.{key}")) & valid)
+    joined = facts.alias("f").join(v, (F.col(f"f.{key}") == F.col(f"v.{key}")) & valid, how)
     return joined.select("f.*", *[F.col(f"v.{c}") for c in versions.columns if c not in (key, "_from", "_until")])
 
 
@@ -122,12 +131,7 @@ def race_results_state(
     # Each drop's own results: lowest result id per race and driver in the drop.
     per_drop = P.shape_results(P.results_per_drop(results_raw)).drop("ingestion_date")
 
-    # A race is current until it is delivered again.
-    races = P.shape_races(P.drop_rows_all_drops(races_raw, "races")).select(
-        "race_id", "race_year", F.col("name").alias("race_name"), F.col("race_timestamp").alias("race_date"),
-        F.col("circuit_id").alias("_circuit_id"), F.col("file_date").alias("_from"),
-    )
-    races = races.withColumn("_until", F.lead("_from").over(Window.partitionBy("race_id").orderBy("_from")))
+    races = _race_versions(races_raw)
     circuits = _dimension_versions(up_to(circuits_raw, upto), "circuits").select(
         F.col("circuit_id").alias("_circuit_id"), F.col("location").alias("circuit_location"), "_from", "_until"
     )
@@ -234,33 +238,42 @@ def calculated_race_results_state(
     upto: str | None = None,
     loaded_at: Column | None = None,
 ) -> DataFrame:
-    """Scored finishes after the drops up to ``upto``, with audit stamps.
+    """Scored finishes after the drops up to ``upto``, with audit stamps, as merging drop by drop leaves them.
 
-    Each drop's run merges all qualifying rows: matched keys take the new
-    position and points, new keys are inserted and keys that stopped
-    qualifying are removed, so the stored rows are the qualifying rows of the
-    latest processed state.  A key is stamped updated when its result was
-    first delivered before the last drop (the last run matched it).
+    A finish is stored by the first drop that delivers it in the top ten, with the
+    season and names of that drop.  Later deliveries change only its position and
+    points and stamp it as updated; one that no longer qualifies removes it.  A
+    finish whose race, driver or team came later than its result is stored when they
+    are there.
     """
-    results = P.processed_state(results_raw, "results", upto)
-    first_seen = (
-        up_to(results_raw, upto)
-        .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
-        .agg(F.min("file_date").alias("_first"))
+    keys = ["race_id", "driver_id"]
+    drivers = _dimension_versions(up_to(drivers_raw, upto), "drivers").select("driver_id", F.col("name").alias("driver_name"), F.col("_from").alias("_driver"), "_from", "_until")
+    teams = _dimension_versions(up_to(constructors_raw, upto), "constructors").select("constructor_id", F.col("name").alias("team_name"), F.col("_from").alias("_team"), "_from", "_until")
+    races = _race_versions(up_to(races_raw, upto)).select("race_id", "race_year", F.col("_from").alias("_race"), "_from", "_until")
+    rows = P.shape_results(P.results_per_drop(up_to(results_raw, upto))).select(*keys, "constructor_id", "position", "points", "file_date")
+    for versions, key in ((races, "race_id"), (drivers, "driver_id"), (teams, "constructor_id")):
+        rows = _current(rows, versions, key, "left")
+    known = F.col("_race").isNotNull() & F.col("_driver").isNotNull() & F.col("_team").isNotNull()
+    rows = rows.withColumn("_scored", known & F.coalesce(F.col("position") <= 10, F.lit(False)))
+
+    removed = F.max(F.when(~F.col("_scored"), F.col("file_date"))).over(Window.partitionBy(*keys))
+    stored_by = F.when(F.col("_scored") & (removed.isNull() | (F.col("file_date") > removed)), F.col("file_date"))
+    merged = rows.withColumn("_stored_by", stored_by).groupBy(*keys).agg(
+        F.min_by(F.struct("race_year", "team_name", "driver_name"), "_stored_by").alias("first"),
+        F.max_by(F.struct("constructor_id", "position", "points", "_scored"), "file_date").alias("last"),
+        F.count("_stored_by").alias("_merges"),
     )
-    last_drop = up_to(results_raw, upto).select(F.max("file_date")).scalar()
-    scored = scored_finishes(
-        results,
-        P.processed_state(drivers_raw, "drivers", upto),
-        P.processed_state(constructors_raw, "constructors", upto),
-        P.processed_state(races_raw, "races", upto),
-    ).join(first_seen, ["race_id", "driver_id"])
     now = loaded_at if loaded_at is not None else load_time()
-    return scored.select(
-        *CALCULATED_COLUMNS[:8],
-        now.alias("created_date"),
-        F.when(F.col("_first") < last_drop, now).cast("timestamp").alias("updated_date"),
+    stamps = [now.alias("created_date"), F.when(F.col("_merges") > 1, now).cast("timestamp").alias("updated_date")]
+    scored = merged.where("last._scored").select(*keys, "first.*", "last.position", "last.points", "_merges").select(
+        "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", F.col("points").cast("int").alias("points"),
+        position_score(11, F.col("position")).cast("int").alias("calculated_points"), *stamps,
+    )
+    waiting = merged.where("NOT last._scored AND last.position <= 10").select(*keys, "last.*")
+    late = scored_finishes(
+        waiting, P.processed_state(drivers_raw, "drivers", upto), P.processed_state(constructors_raw, "constructors", upto), P.processed_state(races_raw, "races", upto)
     )
+    return scored.unionByName(late.select("*", now.alias("created_date"), F.lit(None).cast("timestamp").alias("updated_date")))
 
 
 # ------------------------------------------------- expected-result SQL (DuckDB)

@@ -76,7 +76,9 @@ def top_trend(scored: DataFrame, by: str, k: int, min_finishes: int, rank_name:
     ahead = Window.orderBy(F.col("_average").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ties = Window.partitionBy("_average")
     firsts = F.sum(F.col("_first").cast("int"))
-    chosen = board.withColumn(rank_name, firsts.over(ahead) - firsts.over(ties) + 1).filter(F.col(rank_name) <= k)
+    chosen = board.withColumn(rank_name, firsts.over(ahead) - firsts.over(ties) + 1).filter(
+        (F.col(rank_name) <= k) & F.col(by).isNotNull()  # finishes without a name take a rank but belong to no one
+    )
     return chosen.select("race_year", by, "total_races", "total_points", "avg_points").orderBy(
         "race_year", F.col("avg_points").desc()
     )
