@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.jobs.common import RaceData
+from paddock.operators.effects import crossed_effects
+from paddock.plans import forecast as FC
 from paddock.plans import insights as I
 from paddock.plans import presentation as PR
 from paddock.plans import processed as P
 from paddock.plans import reports as R
+from paddock.session import scratch_folder
 
 
 def dominant_drivers(spark: SparkSession, tables_dir: str, min_finishes: int = 50) -> DataFrame:
@@ -103,3 +107,17 @@ def driver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One history of driver details from the full snapshots of all drops."""
     raw = RaceData(spark, tables_dir).raw("drivers")
     return I.driver_versions(P.shape("drivers", P.drop_rows_all_drops(raw, "drivers")))
+
+
+def driver_car_split(spark: SparkSession, tables_dir: str, penalty: float = 10.0) -> DataFrame:
+    """How much of the scored points is due to each driver and to each team, across all seasons."""
+    drivers, teams = crossed_effects(RaceData(spark, tables_dir).scored(), "driver_id", "team_name", "calculated_points", penalty)
+    kinds = [side.select(F.lit(kind).alias("kind"), F.col("entity").cast("string"), "finishes", F.col("average").alias("average_points"), "effect") for kind, side in (("driver", drivers), ("team", teams))]
+    return kinds[0].unionByName(kinds[1])
+
+
+def podium_forecast(spark: SparkSession, tables_dir: str, first_season: int = 2015) -> DataFrame:
+    """Race by race, how likely each entrant was to finish on the podium, from what was known before the start."""
+    data, folder = RaceData(spark, tables_dir), scratch_folder(spark, "podium-features")
+    FC.podium_features(data.processed("results"), data.processed("races")).write.parquet(folder)  # read by every step of the fit
+    return FC.podium_forecast(spark.read.parquet(folder), first_season)

@@ -137,3 +137,20 @@ def test_correction_out_of_top_ten_leaves_scores(raw, spark):
     )
     assert scored.filter("race_id = 2 AND driver_id = 4").count() == 0
     assert scored.count() == 8
+
+
+def test_scores_keep_the_names_of_their_first_drop(raw):
+    """Driver 2 is renamed in the second drop and the red team in the third; race 1's second place is sent again."""
+    again = raw["results"].filter("resultId = 2").withColumn("file_date", F.lit(D3)).withColumn("points", F.lit(8.5).cast("float"))
+    unplaced = raw["results"].filter("resultId = 9").withColumn("file_date", F.lit(D3)).withColumn("position", F.lit(None).cast("int"))
+    results = raw["results"].unionAll(again).unionAll(unplaced)
+    renamed = F.when(F.col("driverId") == 2, F.struct(F.lit("New").alias("forename"), F.lit("Name").alias("surname"))).otherwise(F.col("name"))
+    drivers = raw["drivers"].unionAll(raw["drivers"].withColumn("name", renamed).withColumn("file_date", F.lit(D2)))
+    teams = raw["constructors"]
+    teams = teams.unionAll(teams.withColumn("name", F.upper("name")).withColumn("file_date", F.lit(D3)))
+    scored = PR.calculated_race_results_state(results, drivers, teams, raw["races"])
+    found = {(r.race_id, r.driver_id): (r.driver_name, r.team_name, r.points, r.updated_date is not None) for r in scored.collect()}
+    assert found[1, 2] == ("D2 X", "Red", 8, True)
+    assert found[2, 2] == ("New Name", "Red", 15, False)
+    assert found[3, 2] == ("New Name", "RED", 10, False)
+    assert (2, 4) not in found and len(found) == 8
