@@ -4,7 +4,8 @@ Latent states emit the words of a text.  The most frequent words have an
 emission probability of their own in each state; all others share one per band
 of frequency, and within a band a word's share is its share of the band's
 tokens.  So the trained parameters have a fixed size, while word counts stay in
-a distributed table of any size.
+a distributed table of any size.  Words not seen in training share one probability
+by their spelling (``spelling``), so the texts' probabilities add up to at most 1.
 
 Texts are read once: each is stored as numbers into the dictionary of its block
 of documents.  Only these dictionaries are joined with the corpus counts.  Each
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.documents import fold_of, read_documents
+from paddock.llm.spelling import learn_spelling, spelled
 from paddock.session import scratch_folder
 
 END = b""  # the token after the last word; no word is empty
@@ -109,18 +111,23 @@ def encode_corpus(documents: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         masses[row.slot] = row.mass
         types, total, single = types + row.types, total + row.mass, single + row.single
 
+    # Words seen once spell most like those not seen at all.
+    chances = learn_spelling(counts.where("count = 1"))
+    unseen = F.when(F.col("count").isNull(), F.col("word")).alias("unseen")
     found = entries.join(slotted, "word", "left").groupBy(F.col("block").alias("of_block")).agg(
-        F.collect_list(F.struct("place", F.coalesce("count", F.lit(0)).alias("count"), F.coalesce("slot", F.lit(OWN_SLOTS)).alias("slot"))).alias("found")
+        F.collect_list(F.struct("place", F.coalesce("count", F.lit(0)).alias("count"), F.coalesce("slot", F.lit(OWN_SLOTS)).alias("slot"), unseen)).alias("found")
     )  # as many as the block has words, at most BLOCK_WORDS and one document's
 
     def look_up(texts: pa.Table, answer: pa.Table) -> pa.Table:
         columns = answer["found"].combine_chunks().flatten()
         place, count, slot = (columns.field(name).to_numpy(zero_copy_only=False) for name in ("place", "count", "slot"))
+        new, spelling = count == 0, np.zeros(len(place))
+        spelling[place[new]] = spelled(columns.field("unseen").filter(pa.array(new)).to_pylist(), chances)
         of = np.empty(len(place), np.int64)
         of[place] = np.arange(len(place))
         count, slot = count[of], slot[of]
         base = np.log10((count + 0.5) / (total + 0.5 * (types + 1)))
-        within = np.log10(np.maximum(count, 1) / masses[slot])
+        within = np.where(count > 0, np.log10(np.maximum(count, 1) / masses[slot]), spelling)
         rows = []
         for numbers in texts["numbers"]:
             n = np.frombuffer(numbers.as_buffer(), np.int32)
@@ -262,7 +269,7 @@ def train(encoded: DataFrame, unseen: float, states: int = 8, warm_up_texts: int
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every whole document, learned from the documents outside fold 1; one row per row.
 
-    A null or empty text consists of the end token alone.
+    A null or empty text consists of the end token alone; very long ones are scored whole.
     """
     documents = read_documents(spark, tables_dir, "doc_id", "text")
     encoded, totals = encode_corpus(documents.withColumn("learned", fold_of(F.col("doc_id")) != 1))

@@ -70,7 +70,7 @@ class LanguageModel:
     def word_scores(self, text: str | None) -> np.ndarray:
         """Words-by-languages table; a language not written in a word's script scores far lower."""
         buckets, first, scripts = read_words(text)
-        if not len(first):
+        if not len(first) or not self.languages:
             return np.empty((0, len(self.languages)), np.float32)
         scores = np.add.reduceat(self.triples[buckets], first, axis=0) / 2  # neighbouring triples overlap
         return np.where(self.written_in[scripts], scores, scores.min(1, keepdims=True) - 2 * self.switch_penalty)
@@ -154,7 +154,8 @@ def _label(text: str | None, model: LanguageModel) -> dict:
 def label_languages(text: Column, model: LanguageModel) -> Column:
     """Main language of a text, the share of words it holds, and all spans (word numbers, end exclusive).
 
-    Null text and text without letters give 'und', score 0 and no spans.
+    Null text and text without letters give 'und', score 0 and no spans; so does every
+    text if the model has learned no language.  Very long texts are labelled whole.
     """
 
     def label(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,18 +50,35 @@ def load_tokenizer(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@functools.cache
+def load_reference_tokenizer(path: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(path)
+
+
+def token_ids(text: str, ranks_path: str) -> list[int]:
+    """Token ids of a text.
+
+    The fast tokenizer gives up on very long runs of white space.  The one of the
+    ``.json`` file beside the ranks, several times slower, reads those texts.
+    """
+    try:
+        return load_tokenizer(ranks_path).encode(text, allowed_special="all")
+    except ValueError:
+        return load_reference_tokenizer(ranks_path.removesuffix(".tiktoken") + ".json").encode(text, add_special_tokens=False).ids
+
+
 def cut_documents(documents: DataFrame, ranks_path: str, longest: int = SEQUENCE_LENGTH) -> DataFrame:
     """Tokenize (doc_id, text) rows and cut each into pieces of longest tokens and a remainder.
 
-    Null and empty texts consist of the end-of-document token alone.
+    Null and empty texts consist of the end-of-document token alone; very long ones
+    are tokenized whole.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(ranks_path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*token_ids(text.as_py() or "", ranks_path), END_OF_DOCUMENT], "<u4")
                 for start in range(0, len(ids), longest):
                     piece = ids[start : start + longest]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids)))

@@ -11,10 +11,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paddock.llm import decontamination, fingerprints, hmm, language, licenses, line_duplicates, near_duplicates, packing, secrets, toxicity
+from paddock.llm import decontamination, fingerprints, hmm, language, licenses, line_duplicates, near_duplicates, packing, secrets, spelling, toxicity
 from paddock.llm.components import connected_components
+from tests.conftest import data_dir
 from tests.llm.conftest import ENGLISH, GERMAN, table
 
 
@@ -228,6 +230,41 @@ def test_language_model_counts_and_unigram_score(spark):
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(t in counts for t in tokens))
 
 
+def test_spelling_is_a_distribution_over_all_words(spark):
+    seen = [word.encode() for word in ("tree", "three", "there", "über", "")]
+    chances = spelling.learn_spelling(spark.createDataFrame([(word,) for word in seen], "word binary"))
+    assert np.allclose((10.0 ** chances.astype(float)).reshape(-1, 256).sum(1), 1, atol=1e-5)  # at every step
+    alone = [spelling.spelled([word], chances)[0] for word in seen]
+    assert np.allclose(spelling.spelled(seen, chances), alone)
+    likely, random_letters = spelling.spelled([b"threre", b"qzxkwv"], chances)
+    assert likely > random_letters + 3
+
+
+def test_random_letters_score_below_ordinary_text(spark, tmp_path):
+    documents = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
+    rng = random.Random(3)  # made-up nonsense, in a document that is held out
+    nonsense = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(200))
+    held_out = next(i for i in range(10**6, 10**6 + 100) if zlib.crc32(str(i).encode()) % 5 == 1)
+    documents.union(spark.createDataFrame([(held_out, nonsense)], "doc_id bigint, text string")).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = hmm.score_documents(spark, str(tmp_path)).where("held_out AND n_tokens > 20").collect()
+    per_token = {row.doc_id: row.score / row.n_tokens for row in rows}
+    assert per_token.pop(held_out) < min(per_token.values())
+
+
+def test_documents_without_labels_have_no_language(spark):
+    rows = [(1, "some ordinary words", None), (2, None, None)]
+    model = language.learn_languages(table(spark, rows))
+    found = table(spark, rows).select(language.label_languages(F.col("text"), model).alias("found")).collect()
+    assert [(row.found.lang, row.found.score) for row in found] == [("und", 0.0)] * 2
+
+
+def test_long_white_space_keeps_its_token_ids():
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 500_000, "x" * 100_000):
+        assert packing.token_ids(text, f"{folder}/byte_bpe_50k.tiktoken") == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_license_notices_by_dice_coefficient(spark):
     lines = ["Released under the MIT License", "released under an MIT license", "All rights reserved!", "This work is licensed under the GNU General Public License, version 3", "An ordinary line of text."]
     found = licenses.find_licenses(table(spark, [(1, "\n".join(lines), None), (1, "\n".join(lines), None)])).collect()
