@@ -54,3 +54,13 @@ def test_pipeline_stages_return_the_columns_of_documents(spark, odd_tables):
     documents = spark.read.parquet(f"{odd_tables}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, documents, odd_tables).columns == documents.columns
+
+
+def test_pipeline_drops_near_copies_and_bears_any_column_name(spark):
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words), " ".join([*words[:150], "other", *words[151:]]), " ".join(reversed(words))]
+    documents = table(spark, [(i, text, None) for i, text in enumerate(texts)])
+    assert {row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()} == {0, 2}
+    renamed = documents.withColumnsRenamed({"key": "repeated_lines", "node": "has_own", "slot": "left_lines", "band": "of_doc", "label": "doc"})
+    kept = corpus_pipeline.drop_repeated_lines(spark, renamed, "")
+    assert kept.columns == renamed.columns and kept.count() == 2
