@@ -53,23 +53,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     that all stand in the documents that keep its removed lines.
     """
     folder = scratch_folder(spark, "repeated-lines")
-    find_line_duplicates(docs.select("doc_id", "text")).write.parquet(folder)
+    find_line_duplicates(docs.select("doc_id", "text"), shortest=SHORTEST).write.parquet(folder)
     found = spark.read.parquet(folder)
     repeats = found.groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("line").alias("repeated_lines"))
     repeats = repeats.join(with_short_lines_of_their_own(docs, found), "of_doc", "left")
-    lines = F.split("text", "\n")
+    lines = F.split("doc.text", "\n")  # the documents' own columns, whatever their names, stay apart in one
     left = F.filter(lines, lambda line, i: ~F.array_contains("repeated_lines", i))
     changed = F.col("repeated_lines").isNotNull()
-    kept = docs.join(repeats, docs["doc_id"] == repeats["of_doc"], "left").withColumn("left_lines", F.when(changed, left))
+    kept = docs.select(F.struct("*").alias("doc")).join(repeats, F.col("doc.doc_id") == F.col("of_doc"), "left").withColumn("left_lines", F.when(changed, left))
     kept = kept.where(~changed | F.col("has_own") | F.exists("left_lines", lambda line: F.length(line) >= SHORTEST))
-    text = F.when(changed, F.array_join("left_lines", "\n")).otherwise(F.col("text"))
+    text = F.when(changed, F.array_join("left_lines", "\n")).otherwise(F.col("doc.text"))
     columns = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return kept.select(*[columns.get(c, docs[c]).alias(c) for c in docs.columns])
+    return kept.select(*[columns.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; documents without an id stay."""
-    found = find_near_duplicates(docs.select("doc_id", "text"))
+    """Keep one document of each group that shares four fifths of its word pairs; documents without an id stay.
+
+    Of rows with one id but different texts any one may stay.
+    """
+    found = find_near_duplicates(docs.select("doc_id", "text"), size=2)
     kept = found.where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
 
