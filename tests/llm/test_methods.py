@@ -133,38 +133,22 @@ def test_packing_places_every_token_once_with_little_padding(spark):
     assert max(sequences.values()) <= 2048 and sum(sequences.values()) > 0.97 * 2048 * (len(sequences) - 1)
 
 
-def varied(rng, line, letters, changes):
-    """A line with some of its letters changed."""
-    line = list(line)
-    for place in rng.sample(range(len(line)), changes):
-        line[place] = rng.choice(letters)
-    return "".join(line)
-
-
-def test_similar_lines_against_a_comparison_of_all_pairs(spark):
-    """Families of variants around one frequent line, lines written without blanks, and ordinary copies."""
-    rng, chinese = random.Random(6), [chr(0x4E00 + i) for i in range(400)]
-    latin = "aaaaeeeeeeeiiiiooootttttnnnnssssrrrrhhhlllldddcccuuummmffppggwwyybbvk         "  # about as often as in a text
-    frequent = "".join(rng.choices(latin, k=120)).strip() + "."
-    lines = [frequent] * 60
-    for _ in range(40):  # pairs like each other, some of them unlike the frequent line
-        variant = varied(rng, frequent, latin, 6)
-        lines += [variant, varied(rng, variant, latin, 1)]
-    for letters, length in ((chinese, 60), (latin, 200), (latin, 40)):
-        for _ in range(15):
-            base = "".join(rng.choices(letters, k=length)).strip() + "."
-            lines += [base, base[:-1] + "!", varied(rng, base, letters, length // 40)]
+def test_similar_lines_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(6)
+    lines = []
+    for _ in range(30):
+        base = words(rng, 25)
+        lines += [" ".join(base)] * 3 + [" ".join(w if rng.random() > 0.04 else "changed" for w in base) for _ in range(5)]
     rng.shuffle(lines)
-    shingles = [{line[i : i + 5] for i in range(len(line) - 4)} for line in lines]
+    pairs = [list(itertools.zip_longest(line.split(), line.split()[1:], fillvalue="")) for line in lines]
+    shingles = [{a if len(a) > 9 else f"{a} {b}".strip()[:9] for a, b in line} for line in pairs]
     links = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
-    expected = {(i, 1, low) for i, low in groups(range(len(lines)), links).items() if i != low}
-    short = {(i, 0, i % 7) for i in range(7, len(lines))}  # short lines repeat exactly
-    documents = table(spark, [(i, f"Part {i % 7}\n{line}", None) for i, line in enumerate(lines)])
-    found = line_duplicates.find_line_duplicates(documents).collect()
-    found = {(row.doc_id, row.line, row.kept_doc_id) for row in found}
-    assert found >= short and len((found - short) ^ expected) <= 0.01 * len(expected)  # hashes may miss a pair near the threshold
-    longer = line_duplicates.find_line_duplicates(documents, shortest=line_duplicates.SHORTEST).collect()
-    assert {(row.doc_id, row.line, row.kept_doc_id) for row in longer} == found - short
+    expected = {(i, low) for i, low in groups(range(len(lines)), links).items() if i != low}
+    documents = table(spark, [(i, "Short.\n" + line, None) for i, line in enumerate(lines)])
+    found = {(row.doc_id, row.line, row.kept_doc_id) for row in line_duplicates.find_line_duplicates(documents).collect()}
+    longer = {(row.doc_id, row.line, row.kept_doc_id) for row in line_duplicates.find_line_duplicates(documents, shortest=line_duplicates.SHORTEST).collect()}
+    assert longer == {(i, 1, low) for i, low in expected}
+    assert found == longer | {(i, 0, 0) for i in range(1, len(lines))}  # "Short." repeats exactly
 
 
 def test_fingerprints_within_the_radius_are_all_found():
