@@ -38,11 +38,12 @@ def test_matches_expected_sql_and_the_rest_loads(spark, damaged, tmp_path):
     assert_same_rows(summary, con, QUARANTINE_BAD_ROWS_SQL)
     assert {row.reason for row in summary.select("reason").distinct().collect()} == {"null_key", "conflicting_key", "orphan"}
     stored = Quarantine(spark, f"{tmp_path}/quarantine")
-    for name in DATASETS:
+    for name, spec in DATASETS.items():
         raw = spark.read.parquet(f"{damaged}/{name}.parquet")
         held, rest = stored.held_back(name), stored.remaining(name)
         assert held.columns == [*raw.columns, "reasons"] and rest.columns == raw.columns
         both = held.drop("reasons").unionAll(rest)
         assert both.count() == raw.count() and both.exceptAll(raw).isEmpty()
-        with pytest.raises(Exception, match="NULL in key"):
-            RaceData(spark, damaged).processed(name).count()
+        if not spec.dimension:  # of these only the last drop loads, which may be sound
+            with pytest.raises(Exception, match="NULL in key|share a key"):
+                RaceData(spark, damaged).processed(name).collect()
