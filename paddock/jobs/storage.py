@@ -17,7 +17,6 @@ from paddock import loads as PL
 from paddock.erasure import erase_driver as erase
 from paddock.jobs.common import RaceData, new_layers
 from paddock.jobs.history import versioned_results
-from paddock.plans import presentation as PR
 from paddock.plans import processed as P
 from paddock.plans.presentation import RACE_RESULTS_CTE
 from paddock.plans.processed import (
