@@ -31,6 +31,7 @@ from paddock.plans.processed import (
 )
 from paddock.session import scratch_folder
 from paddock.sinks import tables as S
+from paddock.sources.checked_files import CheckedFiles
 
 
 def _unique(prefix: str) -> str:
@@ -51,7 +52,10 @@ def bulk_states(data: RaceData, upto: str) -> dict[str, DataFrame]:
 def process_drop(spark: SparkSession, tables_dir: str, file_date: str | None = None) -> DataFrame:
     """Run the latest drop (or ``file_date``) through all jobs on top of the
     stored state of the drops before it (stored in bulk first)."""
-    data = RaceData(spark, tables_dir)
+    return _process(spark, RaceData(spark, tables_dir), file_date)
+
+
+def _process(spark: SparkSession, data: RaceData, file_date: str | None = None) -> DataFrame:
     target = file_date or data.last_drop
     layers = new_layers(spark)
     earlier = [d for d in data.drops if d < target]
@@ -61,6 +65,17 @@ def process_drop(spark: SparkSession, tables_dir: str, file_date: str | None = N
     return PL.process_drop(spark, layers, source, target)
 
 
+def load_raw_files(spark: SparkSession, raw_root: str, folder: str | None = None) -> DataFrame:
+    """Read the raw files of every drop, run the latest drop through all jobs on top of the others, and count what loaded and what was damaged.
+
+    Damaged records are kept in ``folder``, each whole and with its file and reason.
+    """
+    files = CheckedFiles(spark, folder or scratch_folder(spark, "checked-files"))
+    files.store(raw_root)
+    _process(spark, RaceData(spark, raw_root, {name: files.loaded(name) for name in PL.DATASETS}))
+    return files.summary()
+
+
 def rebuild_all_drops(spark: SparkSession, tables_dir: str, one_by_one: bool = False) -> DataFrame:
     """Reset fresh layers and replay every drop in date order: in one bulk
     pass by default, or drop by drop through all jobs."""

@@ -44,6 +44,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_path_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path with wildcards."""
+    fs, p = _fs(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A stored table exists once a write to it has committed (its success
     marker is present); a folder left by a failed first write does not count."""
