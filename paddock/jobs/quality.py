@@ -80,3 +80,9 @@ def lap_time_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def race_gap_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver's elapsed time and gap to the fastest, lap by lap."""
     return L.race_gaps(RaceData(spark, tables_dir).processed("lap_times"))
+
+
+def overtakes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passes made and suffered by each driver in each race, those from pit stops apart."""
+    data = RaceData(spark, tables_dir)
+    return L.overtakes(data.processed("lap_times"), data.processed("pit_stops"))

@@ -78,6 +78,35 @@ def race_gaps(lap_times: DataFrame) -> DataFrame:
     return rows.select("race_id", "driver_id", "lap", "position", "elapsed_ms", (F.col("elapsed_ms") - fastest).alias("gap_ms"))
 
 
+def overtakes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """How often each driver passed others and was passed in a race, and how much of it came from pit stops.
+
+    A driver passes another on a lap that both drove, as the one before, if only
+    then they are ahead.  It is a pit pass if either stopped on one of the two laps;
+    pit passes are unknown (NULL) for races without any recorded stop.  Drivers are
+    compared within one lap of a race, so with at most the cars on track; only
+    passes leave that join.
+    """
+    last = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    stopped = pit_stops.select("race_id", "driver_id", F.explode(F.array("lap", F.col("lap") + 1)).alias("lap")).distinct()
+    moves = lap_times.select(
+        "race_id", "driver_id", "lap", F.col("position").alias("now"),
+        F.when(F.lag("lap").over(last) == F.col("lap") - 1, F.lag("position").over(last)).alias("before"),
+    ).where("before IS NOT NULL").join(stopped.withColumn("pit", F.lit(1)), ["race_id", "driver_id", "lap"], "left")
+    ahead, behind = moves.alias("ahead"), moves.alias("behind")
+    passes = ahead.join(behind, ["race_id", "lap"]).where("ahead.before > behind.before AND ahead.now < behind.now")
+
+    pit, none = F.coalesce("ahead.pit", "behind.pit", F.lit(0)), F.lit(0)
+    names = ["driver_id", "passes_made", "passes_suffered", "pit_made", "pit_suffered"]
+    count = lambda *values: F.struct(*[value.alias(name) for name, value in zip(names, values)])
+    both = F.array(count(F.col("ahead.driver_id"), F.lit(1), none, pit, none), count(F.col("behind.driver_id"), none, F.lit(1), none, pit))
+    everyone = lap_times.select("race_id", count(F.col("driver_id"), none, none, none, none).alias("of"))
+    totals = everyone.union(passes.select("race_id", F.explode(both))).groupBy("race_id", "of.driver_id").agg(*[F.sum(f"of.{name}").alias(name) for name in names[1:]])
+    recorded = pit_stops.select("race_id").distinct().withColumn("recorded", F.lit(True))
+    known = lambda name: F.when(F.col("recorded"), F.col(name)).alias(name)
+    return totals.join(small_side(recorded), "race_id", "left").select("race_id", *names[:3], *map(known, names[3:]))
+
+
 def approx_median_lap(lap_times: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median lap time per race from mergeable quantile sketches.
 
@@ -142,3 +171,21 @@ timed AS (
   GROUP BY l.race_id, l.driver_id, l.lap, l.position
 )
 SELECT *, elapsed_ms - min(elapsed_ms) OVER (PARTITION BY race_id, lap) AS gap_ms FROM timed"""
+
+OVERTAKES_SQL = "WITH " + PROCESSED_LAP_TIMES_CTE + ", " + PROCESSED_PIT_STOPS_CTE + """,
+moves AS (
+  SELECT n.race_id, n.driver_id, n.lap, b.position AS before, n.position AS now,
+         EXISTS (SELECT 1 FROM processed_pit_stops p WHERE p.race_id = n.race_id AND p.driver_id = n.driver_id AND p.lap IN (n.lap - 1, n.lap)) AS pit
+  FROM processed_lap_times n JOIN processed_lap_times b ON b.race_id = n.race_id AND b.driver_id = n.driver_id AND b.lap = n.lap - 1
+),
+passes AS (
+  SELECT a.race_id, a.driver_id AS passer, b.driver_id AS passed, a.pit OR b.pit AS pit
+  FROM moves a JOIN moves b ON b.race_id = a.race_id AND b.lap = a.lap AND a.before > b.before AND a.now < b.now
+),
+made AS (SELECT race_id, passer AS driver_id, count(*) AS n, count(*) FILTER (WHERE pit) AS in_pit FROM passes GROUP BY ALL),
+suffered AS (SELECT race_id, passed AS driver_id, count(*) AS n, count(*) FILTER (WHERE pit) AS in_pit FROM passes GROUP BY ALL)
+SELECT d.race_id, d.driver_id, coalesce(m.n, 0) AS passes_made, coalesce(s.n, 0) AS passes_suffered,
+       CASE WHEN d.race_id IN (SELECT race_id FROM processed_pit_stops) THEN coalesce(m.in_pit, 0) END AS pit_made,
+       CASE WHEN d.race_id IN (SELECT race_id FROM processed_pit_stops) THEN coalesce(s.in_pit, 0) END AS pit_suffered
+FROM (SELECT DISTINCT race_id, driver_id FROM processed_lap_times) d
+LEFT JOIN made m USING (race_id, driver_id) LEFT JOIN suffered s USING (race_id, driver_id)"""

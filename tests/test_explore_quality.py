@@ -30,6 +30,7 @@ CASES = [
     (JQ.fastest_lap_per_race, L.FASTEST_LAP_PER_RACE_SQL),
     (JQ.lap_time_consistency, L.LAP_TIME_CONSISTENCY_SQL),
     (JQ.race_gap_trace, L.RACE_GAP_TRACE_SQL),
+    (JQ.overtakes, L.OVERTAKES_SQL),
 ]
 
 
@@ -79,3 +80,14 @@ def test_distinct_drivers_estimate(spark, sf001, duck_sf001):
             assert got[year][1] == drivers
         else:
             assert abs(got[year][1] - drivers) <= 0.05 * drivers
+
+
+def test_overtakes_on_track_and_by_pit_stop(spark):
+    laps = spark.createDataFrame(  # 1 falls behind 2 by a stop, then 3 passes both; 2 has no lap 4; race 9 records no stops
+        [(5, 1, 1, 1), (5, 2, 1, 2), (5, 3, 1, 3), (5, 1, 2, 2), (5, 2, 2, 1), (5, 3, 2, 3),
+         (5, 1, 3, 3), (5, 2, 3, 2), (5, 3, 3, 1), (5, 1, 4, 2), (5, 3, 4, 1), (5, 2, 5, 1), (5, 1, 5, 2), (9, 1, 1, 1)],
+        "race_id bigint, driver_id bigint, lap int, position int",
+    )
+    stops = spark.createDataFrame([(5, 1, 2), (5, 1, 2)], "race_id bigint, driver_id bigint, lap int")
+    got = sorted(tuple(r) for r in L.overtakes(laps, stops).collect())
+    assert got == [(5, 1, 0, 2, 0, 2), (5, 2, 1, 1, 1, 0), (5, 3, 2, 0, 1, 0), (9, 1, 0, 0, None, None)]
