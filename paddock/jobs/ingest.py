@@ -15,12 +15,13 @@ from paddock.plans import processed as P
 
 def _ingest(spark: SparkSession, tables_dir: str, dataset: str, file_date: str | None) -> DataFrame:
     # Without a date every drop counts: the state after the latest one.
-    return store(spark, dataset, RaceData(spark, tables_dir).processed(dataset, file_date))
+    data = RaceData(spark, tables_dir)
+    return store(data, dataset, data.processed(dataset, file_date))
 
 
 def ingest_circuits(spark, tables_dir, file_date=None, data_source: str = "") -> DataFrame:
-    state = P.circuits_state(RaceData(spark, tables_dir).raw("circuits"), file_date, data_source=data_source)
-    return store(spark, "circuits", state)
+    data = RaceData(spark, tables_dir)
+    return store(data, "circuits", P.circuits_state(data.raw("circuits"), file_date, data_source=data_source))
 
 
 def ingest_races(spark, tables_dir, file_date=None) -> DataFrame:

@@ -24,7 +24,8 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str, folder: str | None
     data = RaceData(spark, tables_dir)
     quarantine = Quarantine(spark, folder or scratch_folder(spark, "quarantine"))
     quarantine.store({name: data.raw(name) for name in DATASETS})
-    rest, layers = RaceData(spark, tables_dir, {name: quarantine.remaining(name) for name in DATASETS}), new_layers(spark)
+    rest = RaceData(spark, tables_dir, {name: quarantine.remaining(name) for name in DATASETS})
+    layers = new_layers(spark, rest)
     for name in DATASETS:
         PL.store_table(spark, layers, name, rest.processed(name))
     return quarantine.summary()
