@@ -2,7 +2,8 @@
 
 Every operator here is one shuffle on the full key (never on a prefix of it),
 so a hot value in one key column - a driver holding a third of all lap rows -
-still spreads over all tasks.  Checks are expressed with ``raise_error`` inside
+still spreads over all tasks; rows that the caller has gathered by a part of the
+key stay where they are.  Checks are expressed with ``raise_error`` inside
 the plan, so they cost no extra pass over the data and fail the job before its
 write commits.
 """

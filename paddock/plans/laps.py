@@ -7,7 +7,7 @@ and driver (or race), with map-side partial aggregation where possible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.joins import small_side
@@ -42,6 +42,20 @@ def fastest_laps(lap_times: DataFrame) -> DataFrame:
     )
 
 
+def _with_stops(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Lap times with the stops of their race, an array of drivers and laps; NULL if none is recorded.
+
+    The join is by race alone, which leaves lap times that are gathered by race where they are.
+    """
+    stops = pit_stops.groupBy("race_id").agg(F.collect_set(F.struct("driver_id", "lap")).alias("stops"))
+    return lap_times.join(stops, "race_id", "left")
+
+
+def _stopped(lap: Column) -> Column:
+    """Whether the row's driver made a pit stop on a lap."""
+    return F.coalesce(F.array_contains("stops", F.struct("driver_id", lap.alias("lap"))), F.lit(False))
+
+
 def lap_time_consistency(
     lap_times: DataFrame, pit_stops: DataFrame, results: DataFrame, constructors: DataFrame
 ) -> DataFrame:
@@ -50,8 +64,7 @@ def lap_time_consistency(
     One row per race and driver with a timed clean lap.  The team is NULL if the
     driver's result or its constructor is missing.
     """
-    stops = pit_stops.select("race_id", "driver_id", "lap").distinct()
-    clean = lap_times.filter("milliseconds IS NOT NULL").join(stops, ["race_id", "driver_id", "lap"], "left_anti")
+    clean = _with_stops(lap_times.filter("milliseconds IS NOT NULL"), pit_stops).where(~_stopped(F.col("lap")))
     paces = clean.groupBy("race_id", "driver_id").agg(
         F.count(F.lit(1)).alias("clean_laps"),
         F.avg("milliseconds").alias("average_ms"),
@@ -84,27 +97,29 @@ def overtakes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     A driver passes another on a lap that both drove, as the one before, if only
     then they are ahead.  It is a pit pass if either stopped on one of the two laps;
     pit passes are unknown (NULL) for races without any recorded stop.  Drivers are
-    compared within one lap of a race, so with at most the cars on track; only
-    passes leave that join.
+    compared within one lap of a race, so with at most the cars on track, and all
+    steps keep the rows of a race together.
     """
     last = Window.partitionBy("race_id", "driver_id").orderBy("lap")
-    stopped = pit_stops.select("race_id", "driver_id", F.explode(F.array("lap", F.col("lap") + 1)).alias("lap")).distinct()
-    moves = lap_times.select(
+    moves = _with_stops(lap_times.select(
         "race_id", "driver_id", "lap", F.col("position").alias("now"),
         F.when(F.lag("lap").over(last) == F.col("lap") - 1, F.lag("position").over(last)).alias("before"),
-    ).where("before IS NOT NULL").join(stopped.withColumn("pit", F.lit(1)), ["race_id", "driver_id", "lap"], "left")
-    ahead, behind = moves.alias("ahead"), moves.alias("behind")
-    passes = ahead.join(behind, ["race_id", "lap"]).where("ahead.before > behind.before AND ahead.now < behind.now")
-
-    pit, none = F.coalesce("ahead.pit", "behind.pit", F.lit(0)), F.lit(0)
-    names = ["driver_id", "passes_made", "passes_suffered", "pit_made", "pit_suffered"]
-    count = lambda *values: F.struct(*[value.alias(name) for name, value in zip(names, values)])
-    both = F.array(count(F.col("ahead.driver_id"), F.lit(1), none, pit, none), count(F.col("behind.driver_id"), none, F.lit(1), none, pit))
-    everyone = lap_times.select("race_id", count(F.col("driver_id"), none, none, none, none).alias("of"))
-    totals = everyone.union(passes.select("race_id", F.explode(both))).groupBy("race_id", "of.driver_id").agg(*[F.sum(f"of.{name}").alias(name) for name in names[1:]])
-    recorded = pit_stops.select("race_id").distinct().withColumn("recorded", F.lit(True))
-    known = lambda name: F.when(F.col("recorded"), F.col(name)).alias(name)
-    return totals.join(small_side(recorded), "race_id", "left").select("race_id", *names[:3], *map(known, names[3:]))
+    ), pit_stops).select(
+        "race_id", "driver_id", "lap", "now", "before",
+        (_stopped(F.col("lap")) | _stopped(F.col("lap") - 1)).alias("pit"), F.col("stops").isNotNull().alias("recorded"),
+    )
+    on_track = F.collect_list(F.struct("before", "now", "pit")).over(Window.partitionBy("race_id", "lap"))
+    pairs = moves.withColumn("on_track", on_track).select(
+        "race_id", "driver_id", "now", "before", "pit", "recorded", F.explode("on_track").alias("other")
+    )
+    made = (F.col("before") > F.col("other.before")) & (F.col("now") < F.col("other.now"))
+    suffered = (F.col("before") < F.col("other.before")) & (F.col("now") > F.col("other.now"))
+    pit = F.col("pit") | F.col("other.pit")
+    known = lambda passes: F.when(F.bool_or("recorded"), F.count_if(passes & pit))
+    return pairs.groupBy("race_id", "driver_id").agg(
+        F.count_if(made).alias("passes_made"), F.count_if(suffered).alias("passes_suffered"),
+        known(made).alias("pit_made"), known(suffered).alias("pit_suffered"),
+    )
 
 
 def approx_median_lap(lap_times: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -127,6 +127,15 @@ def shape(dataset: str, raw: DataFrame, loaded_at: Column | None = None) -> Data
 # ----------------------------------------------------------- one drop's rows
 
 
+def _by_race(raw: DataFrame, dataset: str) -> DataFrame:
+    """Lap times with each race's laps in one partition; other datasets as they are.
+
+    A race has a bounded number of laps.  Their checks and whatever is computed
+    within a race then share this one shuffle of the largest table.
+    """
+    return raw.repartition("raceId") if dataset == "lap_times" else raw
+
+
 def drop_rows(dataset: str, raw_drop: DataFrame) -> DataFrame:
     """One drop's raw rows, checked and de-duplicated by the ingest rules.
 
@@ -157,7 +166,7 @@ def drop_rows_all_drops(raw: DataFrame, dataset: str) -> DataFrame:
     spec = DATASETS[dataset]
     if dataset == "qualifying":
         raw = with_qualifying_id(raw)
-    return resolve_drops(raw, (*spec.key, "file_date"), dataset)
+    return resolve_drops(_by_race(raw, dataset), (*spec.key, "file_date"), dataset)
 
 
 # ------------------------------------------------------- state after drops
@@ -178,7 +187,7 @@ def keyed_state(raw: DataFrame, dataset: str, upto: str | None = None) -> DataFr
         return resolve_drops(rows, spec.key, "results", prefer=[F.col("resultId").asc()], fail_on_conflict=False)
     if dataset == "qualifying":
         rows = with_qualifying_id(rows)
-    return resolve_drops(rows, spec.key, dataset)
+    return resolve_drops(_by_race(rows, dataset), spec.key, dataset)
 
 
 def processed_state(

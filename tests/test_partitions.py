@@ -1,11 +1,15 @@
-"""How many files and partitions stored tables take."""
+"""How many files, partitions and shuffles stored tables and lap analyses take."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from paddock.plans import laps as L
+from paddock.plans import processed as P
 from paddock.sinks import tables as S
 
+LAPS = "raceId int, driverId int, lap int, position int, time string, milliseconds int, file_date string"
+
 
 def test_a_partition_is_not_written_by_every_task(spark, tmp_path):
     rows = spark.range(0, 800, 1, 8).select("id", (F.col("id") % 5).alias("season"))
@@ -22,3 +26,11 @@ def test_race_ranges_widen_with_the_number_of_races(spark):
     for n in (50_000, 400_000):
         buckets = races(n).select(S.race_bucket(S.bucket_width(races(n)), "raceId")).distinct().count()
         assert buckets <= S.RACE_BUCKETS + 1
+
+
+def test_lap_analyses_shuffle_lap_times_once(spark):
+    laps = P.processed_state(spark.createDataFrame([(1, 1, 1, 1, "1:30", 90000, "2021-03-21")], LAPS), "lap_times")
+    stops = spark.createDataFrame([], "race_id int, driver_id int, lap int")
+    shuffles = lambda rows: rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles(L.race_gaps(laps)) == 1
+    assert shuffles(L.overtakes(laps, stops)) <= 2  # one of them of pit stops
