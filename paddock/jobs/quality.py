@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock import loads as PL
 from paddock.jobs.common import RaceData, new_layers
 from paddock.jobs.presentation import scored_layers
+from paddock.operators.tasks import side_by_side
 from paddock.plans import laps as L
 from paddock.plans import quality as Q
 from paddock.plans.quarantine import Quarantine
@@ -26,8 +29,8 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str, folder: str | None
     quarantine.store({name: data.raw(name) for name in DATASETS})
     rest = RaceData(spark, tables_dir, {name: quarantine.remaining(name) for name in DATASETS})
     layers = new_layers(spark, rest)
-    for name in DATASETS:
-        PL.store_table(spark, layers, name, rest.processed(name))
+    load = lambda name: PL.store_table(spark, layers, name, rest.processed(name))
+    side_by_side([partial(load, name) for name in DATASETS])
     return quarantine.summary()
 
 

@@ -7,19 +7,21 @@ drop has delivered (``orphan``).  The first two would make its load fail; the
 third would never join to anything.  Exact repeats are no fault, as every load
 collapses them.
 
-All drops are checked in one pass.  Conflicting keys come from a partial
-aggregation, and the few that exist are joined back, so a key repeated very often
-is never gathered in one place.
+Conflicting keys come from a partial aggregation, so a key repeated very often is
+never gathered in one place.  They are stored before they are joined back: then
+Spark knows how few they are and leaves the rows of a large table where they are.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.operators.joins import small_side
+from paddock.operators.tasks import side_by_side
 from paddock.plans.quality import FOREIGN_KEYS, ID_COLUMN
 from paddock.sources.schemas import DATASETS
 
@@ -31,18 +33,28 @@ def key_parts(name: str) -> list[Column]:
     return [F.coalesce("qualifyingId", "qualifyId") if part == "qualifyingId" else F.col(part) for part in DATASETS[name].key]
 
 
-def _with_conflicts(rows: DataFrame, name: str) -> DataFrame:
-    """Mark (_conflict) the rows that share their drop and key with a different row.
+def _conflict_key(name: str) -> Column:
+    """What differing rows must not share.
 
     Results keep the lowest result id of a race and driver, so there only rows
-    with one result id conflict.
+    with one result id conflict.  The key is one value, so that NULL result ids equal each other.
     """
-    # The key as one value, so that NULL result ids equal each other.
-    key = F.struct("file_date", *key_parts(name), *(["resultId"] if name == "results" else []))
-    row = F.struct(*rows.columns)
-    per_key = rows.groupBy(key.alias("_key")).agg(F.min(row).alias("_low"), F.max(row).alias("_high"))
-    differing = per_key.where("NOT (_low <=> _high)").select("_key", F.lit(True).alias("_conflict"))
-    return rows.withColumn("_own_key", key).join(differing, F.col("_own_key").eqNullSafe(F.col("_key")), "left").select(*rows.columns, "_conflict")
+    return F.struct("file_date", *key_parts(name), *(["resultId"] if name == "results" else []))
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """64 bits that tell different rows apart, fixed in size so that groups of them need no sort.
+
+    Hashing passes over NULL, so which values are NULL is hashed, too, parts of names included.
+    """
+    parts = [f"{c.name}.{part}" for c in rows.schema if isinstance(c.dataType, T.StructType) for part in c.dataType.names]
+    return F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in [*rows.columns, *parts]])
+
+
+def conflicting_keys(rows: DataFrame, name: str) -> DataFrame:
+    """Keys (_key) that differing rows of one drop share."""
+    per_key = rows.groupBy(_conflict_key(name).alias("_key")).agg(F.min(_row_hash(rows)).alias("_low"), F.max(_row_hash(rows)).alias("_high"))
+    return per_key.where("_low <> _high").select("_key")
 
 
 def _with_references(rows: DataFrame, raw: dict[str, DataFrame], name: str) -> tuple[DataFrame, Column]:
@@ -65,14 +77,16 @@ def _with_references(rows: DataFrame, raw: dict[str, DataFrame], name: str) -> t
     return rows, reduce(Column.__or__, missing)
 
 
-def with_reasons(raw: dict[str, DataFrame], name: str) -> DataFrame:
+def with_reasons(raw: dict[str, DataFrame], name: str, conflicts: DataFrame) -> DataFrame:
     """Every row of a raw table with the reasons to hold it back, an empty array if there are none.
 
     ``raw`` holds the rows of all drops; references are looked up among all of them,
-    held back or not.
+    held back or not.  ``conflicts`` are the table's conflicting_keys.
     """
     columns = raw[name].columns
-    rows, orphan = _with_references(_with_conflicts(raw[name], name), raw, name)
+    marked = conflicts.withColumn("_conflict", F.lit(True))
+    rows = raw[name].withColumn("_own_key", _conflict_key(name)).join(marked, F.col("_own_key").eqNullSafe(F.col("_key")), "left").drop("_own_key", "_key")
+    rows, orphan = _with_references(rows, raw, name)
     null_key = reduce(Column.__or__, [part.isNull() for part in key_parts(name)])
     conflict = F.col("_conflict").isNotNull() & ~null_key
     found = F.array(*[F.when(holds, F.lit(reason)) for holds, reason in ((null_key, NULL_KEY), (conflict, CONFLICTING_KEY), (orphan, ORPHAN))])
@@ -86,11 +100,16 @@ class Quarantine:
         self.spark, self.folder = spark, folder.rstrip("/")
 
     def store(self, raw: dict[str, DataFrame]) -> None:
-        """Check all rows and store each with what its table holds back or what remains, in one pass a table."""
-        for name in DATASETS:
-            checked = with_reasons(raw, name).withColumn("held_back", F.size("reasons") > 0)
+        """Check all rows and store each with what its table holds back or what remains."""
+
+        def check(name: str) -> None:
+            found = f"{self.folder}/_conflicts/{name}"
+            conflicting_keys(raw[name], name).write.parquet(found)
+            checked = with_reasons(raw, name, self.spark.read.parquet(found)).withColumn("held_back", F.size("reasons") > 0)
             checked.write.partitionBy("held_back").parquet(f"{self.folder}/{name}")
 
+        side_by_side([partial(check, name) for name in DATASETS])
+
     def _stored(self, name: str, held_back: bool) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}").where(F.col("held_back") == held_back).drop("held_back")
 

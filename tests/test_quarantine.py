@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paddock.jobs import quality as JQ
 from paddock.jobs.common import RaceData
-from paddock.plans.quarantine import QUARANTINE_BAD_ROWS_SQL, Quarantine
+from paddock.plans.quarantine import QUARANTINE_BAD_ROWS_SQL, Quarantine, conflicting_keys
 from paddock.sources.schemas import DATASETS
 from tests.conftest import assert_same_rows, data_dir
 
@@ -47,3 +47,15 @@ def test_matches_expected_sql_and_the_rest_loads(spark, damaged, tmp_path):
         if not spec.dimension:  # of these only the last drop loads, which may be sound
             with pytest.raises(Exception, match="NULL in key|share a key"):
                 RaceData(spark, damaged).processed(name).collect()
+
+
+def test_conflicts_are_found_without_sorting_rows(spark):
+    schema = "driverId bigint, driverRef string, code string, name struct<forename: string, surname: string>, file_date string"
+    rows = [
+        (1, "a", None, ("A", "B"), "d1"), (1, "a", None, ("A", "B"), "d1"), (1, "z", None, ("A", "B"), "d2"),  # a repeat, and a later drop
+        (2, "a", None, ("A", "B"), "d1"), (2, None, "a", ("A", "B"), "d1"),  # the same value in another column
+        (3, "a", None, ("A", None), "d1"), (3, "a", None, (None, "A"), "d1"),
+    ]
+    found = conflicting_keys(spark.createDataFrame(rows, schema), "drivers")
+    assert sorted(row._key.driverId for row in found.collect()) == [2, 3]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
