@@ -94,14 +94,16 @@ def erase_driver(spark: SparkSession, tables_dir: str, driver_id: int = 20) -> D
     return erase(spark, layers, driver_id, [versioned_results(spark, tables_dir)])
 
 
-def _replace_by_race(data: RaceData, per_drop: DataFrame, drops: list[str], columns: list[str]) -> DataFrame:
+def _replace_by_race(data: RaceData, dataset: str, per_drop: DataFrame, columns: list[str]) -> DataFrame:
     """Backfill the drops before the last in bulk, then apply the last drop
     by replacing its races; return the stored table."""
     spark, width = data.spark, S.bucket_width(data.raw("races"))
     path = f"{scratch_folder(spark, 'races-by-drop')}/table"
-    *earlier, last = drops
+    delivered = data.raw(dataset).select(F.col("raceId").alias("race_id"), "file_date")
+    *earlier, last = sorted(r.file_date for r in delivered.select("file_date").distinct().collect())
     if earlier:
-        before = PL.latest_race_drop(per_drop.filter(F.col("file_date") <= earlier[-1]))
+        upto = F.col("file_date") <= earlier[-1]
+        before = PL.latest_race_drop(per_drop.filter(upto), delivered.filter(upto))
         PL.replace_races(spark, before.select(*columns), path, width)
     PL.replace_races(spark, per_drop.filter(F.col("file_date") == last).select(*columns), path, width)
     return S.read_stored(spark, path).select(*columns)
@@ -113,19 +115,16 @@ def overwrite_race_partitions(spark: SparkSession, tables_dir: str) -> DataFrame
     data = RaceData(spark, tables_dir)
     per_drop = P.shape_results(P.results_per_drop(data.raw("results"))).drop("ingestion_date")
     cols = ["result_id", "race_id", "driver_id", "constructor_id", "position", "points", "laps", "file_date"]
-    drops = sorted({r.file_date for r in data.raw("results").select("file_date").distinct().collect()})
-    return _replace_by_race(data, per_drop, drops, cols)
+    return _replace_by_race(data, "results", per_drop, cols)
 
 
 def reload_drop_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lap times reloaded race by race: each race holds the lap rows of the
     latest drop that delivered any lap for it."""
     data = RaceData(spark, tables_dir)
-    raw = data.raw("lap_times")
-    per_drop = P.shape_lap_times(P.drop_rows_all_drops(raw, "lap_times")).drop("ingestion_date")
+    per_drop = P.shape_lap_times(P.drop_rows_all_drops(data.raw("lap_times"), "lap_times")).drop("ingestion_date")
     cols = ["race_id", "driver_id", "lap", "position", "time", "milliseconds", "file_date"]
-    drops = sorted({r.file_date for r in raw.select("file_date").distinct().collect()})
-    return _replace_by_race(data, per_drop, drops, cols)
+    return _replace_by_race(data, "lap_times", per_drop, cols)
 
 
 def export_table_folder(spark: SparkSession, tables_dir: str, folder: str | None = None,

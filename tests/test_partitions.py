@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from paddock import loads as PL
 from paddock.plans import laps as L
 from paddock.plans import processed as P
 from paddock.sinks import tables as S
@@ -34,3 +35,21 @@ def test_lap_analyses_shuffle_lap_times_once(spark):
     shuffles = lambda rows: rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
     assert shuffles(L.race_gaps(laps)) == 1
     assert shuffles(L.overtakes(laps, stops)) <= 2  # one of them of pit stops
+
+
+def test_latest_drop_of_each_race_is_found_with_one_shuffle_and_one_check(spark):
+    rows = [(race, 1, lap, 1, "1:30", 90000, day) for race, lap, day in ((1, 1, "2021-03-21"), (1, 2, "2021-03-21"), (1, 2, "2021-03-28"), (2, 1, "2021-03-21"))]
+    raw = spark.createDataFrame(rows, LAPS)
+    per_drop = P.shape_lap_times(P.drop_rows_all_drops(raw, "lap_times"))
+    latest = PL.latest_race_drop(per_drop, raw.select(F.col("raceId").alias("race_id"), "file_date"))
+    assert sorted((r.race_id, r.lap, r.file_date) for r in latest.collect()) == [(1, 2, "2021-03-28"), (2, 1, "2021-03-21")]
+    checks = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+    assert checks(latest) == checks(per_drop)
+
+
+def test_newer_rows_replace_stored_ones_without_sorting_these(spark):
+    stored = spark.createDataFrame([(1, "a", "2024-01-01"), (2, "b", "2024-01-08"), (3, "c", "2024-01-08")], "id int, name string, file_date string")
+    source = spark.createDataFrame([(1, "x", "2024-01-08"), (2, "y", "2024-01-01"), (3, "z", "2024-01-08"), (4, "n", "2024-01-01")], stored.schema)
+    merged = PL._newer_wins(stored, source, ["id"])
+    assert sorted((r.id, r.name) for r in merged.collect()) == [(1, "x"), (2, "b"), (3, "z"), (4, "n")]
+    assert "Window" not in merged._jdf.queryExecution().optimizedPlan().toString()
