@@ -133,6 +133,14 @@ def test_packing_places_every_token_once_with_little_padding(spark):
     assert max(sequences.values()) <= 2048 and sum(sequences.values()) > 0.97 * 2048 * (len(sequences) - 1)
 
 
+def repeats_among(lines):
+    """(line, first line of its group) by a comparison of all pairs."""
+    pairs = [list(itertools.zip_longest(line.split(), line.split()[1:], fillvalue="")) for line in lines]
+    shingles = [{a if len(a) > 9 else f"{a} {b}".strip()[:9] for a, b in line} for line in pairs]
+    links = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
+    return {(i, low) for i, low in groups(range(len(lines)), links).items() if i != low}
+
+
 def test_similar_lines_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(6)
     lines = []
@@ -140,10 +148,7 @@ def test_similar_lines_equal_a_comparison_of_all_pairs(spark):
         base = words(rng, 25)
         lines += [" ".join(base)] * 3 + [" ".join(w if rng.random() > 0.04 else "changed" for w in base) for _ in range(5)]
     rng.shuffle(lines)
-    pairs = [list(itertools.zip_longest(line.split(), line.split()[1:], fillvalue="")) for line in lines]
-    shingles = [{a if len(a) > 9 else f"{a} {b}".strip()[:9] for a, b in line} for line in pairs]
-    links = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
-    expected = {(i, low) for i, low in groups(range(len(lines)), links).items() if i != low}
+    expected = repeats_among(lines)
     documents = table(spark, [(i, "Short.\n" + line, None) for i, line in enumerate(lines)])
     found = {(row.doc_id, row.line, row.kept_doc_id) for row in line_duplicates.find_line_duplicates(documents).collect()}
     longer = {(row.doc_id, row.line, row.kept_doc_id) for row in line_duplicates.find_line_duplicates(documents, shortest=line_duplicates.SHORTEST).collect()}
@@ -151,6 +156,19 @@ def test_similar_lines_equal_a_comparison_of_all_pairs(spark):
     assert found == longer | {(i, 0, 0) for i in range(1, len(lines))}  # "Short." repeats exactly
 
 
+def test_variants_of_a_frequent_line_are_linked_with_each_other(spark):
+    rng = random.Random(8)
+    frequent = words(rng, 40)
+    lines = [" ".join(frequent)] * 100
+    for i in range(60):  # unlike the frequent line, but like one another
+        variant = [f"v{i}x{k}" if k in places else w for places in [set(rng.sample(range(40), 6))] for k, w in enumerate(frequent)]
+        lines += [" ".join(variant), " ".join([*variant[:-1], f"end{i}"])]
+    documents = table(spark, [(i, line, None) for i, line in enumerate(lines)])
+    found = {(row.doc_id, row.kept_doc_id) for row in line_duplicates.find_line_duplicates(documents).collect()}
+    assert found == repeats_among(lines)
+    assert sum(i > 100 for i, _ in found) >= 50
+
+
 def test_fingerprints_within_the_radius_are_all_found():
     rng = random.Random(7)
     index = decontamination.BenchmarkIndex.build([(i, " ".join(words(rng, 30))) for i in range(200)])
